@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # A word is a maximal run of Unicode letters.
 WORD_PATTERN = r"\p{L}+"
@@ -28,7 +29,7 @@ def space_tokens(text: Column | str) -> Column:
     return F.split(_col(text), " ", -1)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form; Spark has no SQL normaliser, so this small helper runs
     on Arrow batches."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = [
     "movies", "genome_tags", "genome_scores", "ratings", "tags", "members", "follows",
@@ -14,68 +15,66 @@ TABLES = [
 ]
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+class Result:
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = rows
+
+    def __len__(self):
+        return len(self.rows)
+
+    def column(self, name):
+        i = self.columns.index(name)
+        return [r[i] for r in self.rows]
+
+
+def duck(data_dir: str, sql: str) -> Result:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return Result(cols, cur.fetchall())
 
 
-def _norm_value(v):
+def _norm(v):
     if v is None:
         return ("0null",)
+    if isinstance(v, bool):
+        return ("5bool", v)
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("1nan",)
+        if math.isinf(v):
+            return ("2num", v)
         return ("2num", round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}"))
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return ("3ts", v.isoformat())
-    if hasattr(v, "isoformat"):
-        return ("3ts", pd.Timestamp(v).isoformat())
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
-        return ("4arr", tuple(_norm_value(x) for x in list(v)))
-    if isinstance(v, bool):
-        return ("5bool", v)
     if isinstance(v, int):
         return ("2num", float(v))
-    try:
-        import numpy as np
-
-        if isinstance(v, np.generic):
-            return _norm_value(v.item())
-    except ImportError:
-        pass
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("3ts", v.isoformat())
+    if isinstance(v, dt.date):
+        return ("3ts", v.isoformat())
+    if isinstance(v, (list, tuple)):
+        return ("4arr", tuple(_norm(x) for x in v))
     return ("6str", str(v))
 
 
-def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        vals = []
-        for x in rec:
-            if x is pd.NaT:
-                x = None
-            elif not isinstance(x, (list, tuple, str)) and not hasattr(x, "tolist"):
-                try:
-                    if pd.isna(x) and not (isinstance(x, float) and math.isnan(x)):
-                        x = None
-                except (TypeError, ValueError):
-                    pass
-            vals.append(_norm_value(x))
-        out.append(tuple(vals))
-    return sorted(out)
-
-
-def assert_same(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
-    got = spark_df.toPandas()
-    columns = columns or list(got.columns)
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a, b = _rows(got, columns), _rows(expected, columns)
+def spark_rows(df) -> Result:
+    return Result(df.columns, [tuple(r) for r in df.collect()])
+
+
+def assert_same(spark_df, expected: Result):
+    got = spark_rows(spark_df)
+    assert got.columns == expected.columns, (got.columns, expected.columns)
+    a = sorted(tuple(_norm(x) for x in r) for r in got.rows)
+    b = sorted(tuple(_norm(x) for x in r) for r in expected.rows)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"first difference: {x} != {y}"
