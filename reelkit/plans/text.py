@@ -118,35 +118,46 @@ FROM reviews r JOIN (
 """
 
 
+# Universal hashing h(x) = (a * x + b) mod P over 31-bit word hashes; all
+# products stay inside a signed 64-bit long.
+_MERSENNE_31 = (1 << 31) - 1
+
+
+def _hash_params(k: int, seed: int) -> list[tuple[int, int]]:
+    import random
+
+    rng = random.Random(seed)
+    return [(rng.randrange(1, _MERSENNE_31), rng.randrange(0, _MERSENNE_31)) for _ in range(k)]
+
+
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 30, rows: int = 8,
                          seed: int = 17) -> DataFrame:
     """Pairs (a < b) of documents whose word sets have Jaccard >= ``threshold``.
 
     Banded MinHash: each document gets ``bands * rows`` min-hashes of its word
-    set (xxhash64 with different seeds, computed inside the JVM).  Two
-    documents become candidates when all ``rows`` hashes of some band agree,
-    which happens with probability 1 - (1 - J^rows)^bands: about 0.996 at
-    J = 0.8 and 0.002 at J = 0.3.  Every candidate is then checked with the
-    exact Jaccard, so no false pair is returned.
+    set, computed as one grouped aggregate of ``min((a_i * h(w) + b_i) mod P)``
+    over its distinct words.  Two documents become candidates when all
+    ``rows`` values of some band agree, which happens with probability
+    1 - (1 - J^rows)^bands: about 0.996 at J = 0.8 and 0.002 at J = 0.3.
+    Every candidate is then checked with the exact Jaccard, so no false pair
+    is returned.
 
     ``docs`` has columns (id, words array).
     """
     sets = docs.select("id", F.array_distinct("words").alias("s")).where(F.size("s") > 0)
     k = bands * rows
-    mins = sets.select(
-        "id",
-        F.transform(
-            F.sequence(F.lit(0), F.lit(k - 1)),
-            lambda i: F.array_min(F.transform("s", lambda w: F.xxhash64(w, i + F.lit(seed)))),
-        ).alias("mh"),
-    )
-    band_keys = mins.select(
+    h = sets.select("id", F.explode("s").alias("w")).select(
+        "id", F.xxhash64("w").bitwiseAND(F.lit(_MERSENNE_31).cast("bigint")).alias("h")
+    )
+    mins = [
+        F.min((F.lit(a).cast("bigint") * F.col("h") + F.lit(b).cast("bigint")) % F.lit(_MERSENNE_31).cast("bigint")).alias(f"m{i}")
+        for i, (a, b) in enumerate(_hash_params(k, seed))
+    ]
+    sig = h.groupBy("id").agg(*mins)
+    band_keys = sig.select(
         "id",
         F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows)),
-            )
+            F.array(*[F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(bands)])
         ).alias("band", "h"),
     )
     a = band_keys.select(F.col("id").alias("a"), "band", "h")
