@@ -35,7 +35,10 @@ def _parse(line):
         method = path = protocol = None
     when = dt.datetime.strptime(re.sub(r"\s", " ", t), "%d/%b/%Y:%H:%M:%S %z").astimezone(dt.timezone.utc)
     nb = None if nbytes == "-" or not nbytes.isdigit() else int(nbytes)
-    dash = lambda s: None if s == "-" else s
+
+    def dash(s):
+        return None if s == "-" else s
+
     return (dash(user), when.replace(tzinfo=None), method, path, protocol, int(status), nb, dash(ref), dash(agent), ip)
 
 

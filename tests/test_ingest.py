@@ -103,7 +103,9 @@ def test_monthly_replace_only_present_months(spark, sf0001, tmp_path):
     load = r.where((F.year("ts") == y) & (F.month("ts") == mth)).limit(1)
     I.write_monthly_ratings(load, path)
     after = I.read_monthly_ratings(spark, path)
-    same = lambda df: sorted(map(tuple, df.where(~((F.col("year") == y) & (F.col("month") == mth))).collect()))
+    def same(df):
+        return sorted(map(tuple, df.where(~((F.col("year") == y) & (F.col("month") == mth))).collect()))
+
     assert same(after) == same(before)
     assert after.where((F.col("year") == y) & (F.col("month") == mth)).count() == 1
 
