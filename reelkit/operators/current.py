@@ -42,26 +42,29 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id): latest valid rating, its ts and n_versions.
 
     ``n_versions`` counts the distinct (rating, ts) values among the pair's
-    valid rows.
+    valid rows.  The latest version is the maximum of one packed long,
+    ``unix_micros(ts) * 16 + 2 * rating``: later stamps win and, at equal
+    stamps, larger ratings.  A long keeps both aggregates hash-based (a struct
+    maximum would force a sort-based aggregate).  Valid stamps are after 2000
+    and below 2^59 microseconds, so the packing never overflows.
     """
+    packed = F.unix_micros("ts") * 16 + (F.col("rating") * 2).cast("long")
     versions = (
         valid_ratings(ratings)
-        .groupBy("user_id", "movie_id", "rating", "ts")
+        .select("user_id", "movie_id", packed.alias("_v"))
+        .groupBy("user_id", "movie_id", "_v")
         .agg(F.lit(1).alias("_one"))
     )
-    return (
+    latest = (
         versions.groupBy("user_id", "movie_id")
-        .agg(
-            F.max(F.struct("ts", "rating")).alias("_latest"),
-            F.count(F.lit(1)).alias("n_versions"),
-        )
-        .select(
-            "user_id",
-            "movie_id",
-            F.col("_latest.rating").alias("rating"),
-            F.col("_latest.ts").alias("ts"),
-            "n_versions",
-        )
+        .agg(F.max("_v").alias("_v"), F.count(F.lit(1)).alias("n_versions"))
+    )
+    return latest.select(
+        "user_id",
+        "movie_id",
+        (F.pmod(F.col("_v"), F.lit(16)) / 2.0).alias("rating"),
+        F.timestamp_micros(F.expr("_v div 16")).alias("ts"),
+        "n_versions",
     )
 
 
