@@ -126,8 +126,6 @@ def test_components_hops_reach(spark, sf001, graph):
 
 
 def test_graph_odd_cases(spark):
-    from pyspark.sql import functions as F
-
     from reelkit.operators import graph as G
 
     # A cycle, a self-loop, a repeated edge, a dangling and an isolated vertex.
@@ -143,7 +141,6 @@ def test_graph_odd_cases(spark):
     assert tri == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0}
     reach = {r["id"]: r["reach"] for r in G.reach_counts(v, e).collect()}
     assert reach == {1: 2, 2: 2, 3: 2, 4: 3, 5: 0}
-    del F
 
 
 def test_power_iteration_clusters(spark, sf001):
