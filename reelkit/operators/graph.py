@@ -98,29 +98,44 @@ def pagerank(
     max_rounds: int = 200,
     reset: float = 0.15,
     damping: float = 0.85,
+    rounds_per_check: int = 4,
 ) -> DataFrame:
     """Rank of every vertex: rank = reset + damping * sum of rank(u) / outdeg(u).
 
     Iterates from ``reset`` until no rank moves by more than ``tol``; the
     stopping test is one aggregate per round.
     """
+    spark = vertices.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    # Links sit partitioned by source and vertices by id, with one partition
+    # count, so a round shuffles only the contributions it sends.
     weighted = edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("_w"))
-    weighted = weighted.repartition("src").cache()
-    ids = vertices.select("id").cache()
+    weighted = weighted.repartition(parts, "src").cache()
+    ids = vertices.select("id").repartition(parts, "id").cache()
     ranks = ids.withColumn("rank", F.lit(reset))
-    for i in range(1, max_rounds + 1):
-        contrib = weighted.join(ranks.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("rank") * F.col("_w")).alias("s")
-        )
-        new = ids.join(contrib, "id", "left").select(
-            "id", (reset + damping * F.coalesce("s", F.lit(0.0))).alias("rank")
+
+    def step(r: DataFrame) -> DataFrame:
+        contrib = (
+            weighted.join(r.withColumnRenamed("id", "src"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("rank") * F.col("_w")).alias("s"))
+            .repartition(parts, "id")
         )
-        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "id").agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")))
-        ).collect()[0][0]
-        ranks = new
+        return ids.join(contrib, "id", "left").select("id", (reset + damping * F.coalesce("s", F.lit(0.0))).alias("rank"))
+
+    done = 0
+    while done < max_rounds:
+        # A few rounds per job: the last two are compared for the stopping
+        # test, and the last is checkpointed to cut the lineage.
+        prev = ranks
+        for _ in range(rounds_per_check - 1):
+            prev = step(prev)
+        new = step(prev).join(prev.withColumnRenamed("rank", "_old"), "id")
+        new = new.checkpoint(eager=True)
+        done += rounds_per_check
+        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
+        ranks = new.drop("_old")
         if delta is None or delta <= tol:
             return ranks
     raise RoundLimitExceeded(f"PageRank did not converge in {max_rounds} rounds")
