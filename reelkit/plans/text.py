@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, LongType
 
 from reelkit.functions.text import canonical_tag, space_tokens, words
 from reelkit.sources.tables import read_table, small_dimension
@@ -130,13 +134,25 @@ def _hash_params(k: int, seed: int) -> list[tuple[int, int]]:
     return [(rng.randrange(1, _MERSENNE_31), rng.randrange(0, _MERSENNE_31)) for _ in range(k)]
 
 
+def _signature(params: list[tuple[int, int]]):
+    """Min-hash signature of each row's word hashes, vectorised with NumPy per Arrow batch."""
+    a = np.array([p[0] for p in params], dtype=np.int64)
+    b = np.array([p[1] for p in params], dtype=np.int64)
+
+    @pandas_udf(ArrayType(LongType()))
+    def signature(h: pd.Series) -> pd.Series:
+        return pd.Series([((np.asarray(x, dtype=np.int64)[:, None] * a + b) % _MERSENNE_31).min(axis=0) for x in h])
+
+    return signature
+
+
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 30, rows: int = 8,
                          seed: int = 17) -> DataFrame:
     """Pairs (a < b) of documents whose word sets have Jaccard >= ``threshold``.
 
     Banded MinHash: each document gets ``bands * rows`` min-hashes of its word
-    set, computed as one grouped aggregate of ``min((a_i * h(w) + b_i) mod P)``
-    over its distinct words.  Two documents become candidates when all
+    set, ``min((a_i * h(w) + b_i) mod P)`` over its distinct words, computed as
+    one NumPy product per document on Arrow batches.  Two documents become candidates when all
     ``rows`` values of some band agree, which happens with probability
     1 - (1 - J^rows)^bands: about 0.996 at J = 0.8 and 0.002 at J = 0.3.
     Every candidate is then checked with the exact Jaccard, so no false pair
@@ -145,19 +161,12 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 3
     ``docs`` has columns (id, words array).
     """
     sets = docs.select("id", F.array_distinct("words").alias("s")).where(F.size("s") > 0)
-    k = bands * rows
-    h = sets.select("id", F.explode("s").alias("w")).select(
-        "id", F.xxhash64("w").bitwiseAND(F.lit(_MERSENNE_31).cast("bigint")).alias("h")
-    )
-    mins = [
-        F.min((F.lit(a).cast("bigint") * F.col("h") + F.lit(b).cast("bigint")) % F.lit(_MERSENNE_31).cast("bigint")).alias(f"m{i}")
-        for i, (a, b) in enumerate(_hash_params(k, seed))
-    ]
-    sig = h.groupBy("id").agg(*mins)
+    hashes = F.transform("s", lambda w: F.xxhash64(w).bitwiseAND(F.lit(_MERSENNE_31).cast("bigint")))
+    sig = sets.select("id", _signature(_hash_params(bands * rows, seed))(hashes).alias("sig"))
     band_keys = sig.select(
         "id",
         F.posexplode(
-            F.array(*[F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(bands)])
+            F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
         ).alias("band", "h"),
     )
     a = band_keys.select(F.col("id").alias("a"), "band", "h")
