@@ -12,7 +12,7 @@ from reelkit.sources.tables import read_table
 from reelkit.streaming import activity as SA
 from reelkit.streaming import ratings as SR
 from reelkit.streaming.common import file_stream
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, spark_rows
 
 DEDUP = "(SELECT DISTINCT ON (event_id) * FROM activity ORDER BY event_id, received)"
 
@@ -191,3 +191,46 @@ def test_online_models_run(spark, sf0001):
     assert 1 <= len(km) <= 5 and all(len(r["centre"]) == 9 for r in km)
     w = ST.stream_online_rating_regression(spark, sf0001).collect()
     assert len(w) == 601 and sum(1 for r in w if r["tag_id"] is None) == 1
+
+
+def test_member_state_restart_equals_uninterrupted(spark, sf0001, tmp_path):
+    paths = _cut(spark, "activity", sf0001, str(tmp_path / "cut"), 3, "received")
+    whole, parted = str(tmp_path / "whole"), str(tmp_path / "parted")
+    _land(paths, whole, 3, "activity")
+    one_run = SA.member_state(file_stream(spark, whole, "activity", files_per_batch=1), str(tmp_path / "w1"))
+    _land(paths, parted, 2, "activity")
+    SA.member_state(file_stream(spark, parted, "activity", files_per_batch=1), str(tmp_path / "w2"))
+    _land(paths, parted, 3, "activity")
+    resumed = SA.member_state(file_stream(spark, parted, "activity", files_per_batch=1), str(tmp_path / "w2"))
+    assert_same(resumed, spark_rows(one_run))
+
+
+def test_late_event_bridges_sessions(spark, tmp_path):
+    # Made-up events: two visits 40 minutes apart, then a late event between them.
+    base = dt.datetime(2024, 6, 10, 10, 0, 0)
+
+    def minutes(m):
+        return dt.timedelta(minutes=m)
+
+    rows = [
+        (1, 7, "login", None, "/", 200, None, None, base, base),
+        (2, 7, "play", 5, "/m/5", 200, None, None, base + minutes(10), base + minutes(10)),
+        (3, 7, "play", 5, "/m/5", 200, None, None, base + minutes(50), base + minutes(50)),
+        (4, 7, "stop", 5, "/m/5", 200, None, None, base + dt.timedelta(days=9), base + dt.timedelta(days=9)),
+    ]
+    late = [(5, 7, "browse", None, "/", 200, None, None, base + minutes(30), base + minutes(31))]
+    schema = ("event_id long, user_id long, event_type string, movie_id long, page string, status int, "
+              "zip_code string, props string, ts timestamp, received timestamp")
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame(rows[:3], schema).coalesce(1).write.parquet(landing + "/a")
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(landing + "/b")
+    spark.createDataFrame(rows[3:], schema).coalesce(1).write.parquet(landing + "/c")
+    land = str(tmp_path / "in")
+    os.makedirs(land)
+    for i, part in enumerate(["a", "b", "c"]):
+        f = [x for x in os.listdir(landing + "/" + part) if x.endswith(".parquet")][0]
+        os.link(f"{landing}/{part}/{f}", f"{land}/activity-{i}.parquet")
+    got = SA.closing_sessions(file_stream(spark, land, "activity", files_per_batch=1), str(tmp_path / "w"))
+    starts = sorted((r["start_ts"], r["n_events"]) for r in got.collect())
+    # The late event at 10:30 joins 10:00-10:10 and 10:50 into one session of four events.
+    assert starts[0] == (base, 4)
