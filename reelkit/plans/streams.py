@@ -7,6 +7,8 @@ final result.  Work folders and checkpoints live under the shared root.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from reelkit.streaming import activity as SA
 from reelkit.streaming import ratings as SR
 from reelkit.streaming.common import file_stream
 
+log = logging.getLogger("reelkit")
+
 # Accounts whose events are removed before enrichment (the site's crawler).
 BLOCKED_ACCOUNTS = [2]
 
@@ -32,7 +36,9 @@ def activity_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_play_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_folder(spark, "stream_play_enrichment")
-    plays, _ = SA.enrich_plays(_activity(spark, data_dir), read_table(spark, data_dir, "movies"), BLOCKED_ACCOUNTS, work)
+    plays, blocked = SA.enrich_plays(_activity(spark, data_dir), read_table(spark, data_dir, "movies"), BLOCKED_ACCOUNTS, work)
+    removed = blocked.agg(F.coalesce(F.sum("blocked"), F.lit(0))).collect()[0][0]
+    log.info("stream_play_enrichment removed %d events of blocked accounts", removed)
     return plays
 
 
@@ -99,7 +105,8 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, _ = SR.review_word_counts(_reviews(spark, data_dir), run_folder(spark, "stream_review_word_counts"))
+    counts, dropped = SR.review_word_counts(_reviews(spark, data_dir), run_folder(spark, "stream_review_word_counts"))
+    log.info("stream_review_word_counts dropped %d excluded words", dropped.collect()[0][0])
     return counts
 
 

@@ -47,3 +47,12 @@ def test_tag_ranking_nan_and_null(spark):
     )
     got = {r["tag"]: r["rank"] for r in T.rank_tags(tagged).collect()}
     assert got == {"y": 1, "x": 2, "w": 2, "v": 3, "z": 4}
+
+
+def test_jobs_report_row_counts(spark, sf001, tmp_path):
+    from reelkit.plans.report import run_job
+
+    n = run_job(spark, T.top_tag_per_title, sf001, str(tmp_path / "best"))
+    assert n == len(duck(sf001, T.TOP_TAG_PER_TITLE_SQL))
+    m = run_job(spark, T.tagged_ratings, sf001, str(tmp_path / "tagged"))
+    assert m == len(duck(sf001, T.TAGGED_RATINGS_SQL))
