@@ -15,6 +15,8 @@ its follower count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -238,15 +240,18 @@ def reach_counts(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000
     """(id, reach): how many other vertices each vertex reaches by directed paths.
 
     Semi-naive closure: each round extends only the pairs found in the
-    previous round by one edge and keeps those not seen before, so work per
-    round follows the new pairs.  The closure itself can hold up to n^2
-    pairs; it is kept on disk through checkpoints, never on the driver.
+    previous round by one edge and keeps those not seen before.  Each
+    round's new pairs are checkpointed once; the closure is their union.  It
+    can hold up to n^2 pairs, all on disk, never on the driver.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     e = edges.select("src", "dst").repartition("src").cache()
-    closure = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct().checkpoint(eager=True)
-    delta = closure
+    delta = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct().checkpoint(eager=True)
+    # The closure is the union of the checkpointed per-round deltas: each
+    # round writes only the pairs it found, never the whole closure again.
+    found = [delta]
     for _ in range(max_rounds):
+        closure = reduce(DataFrame.unionByName, found)
         step = (
             delta.join(e.withColumnRenamed("src", "b"), "b")
             .select("a", F.col("dst").alias("b"))
@@ -261,7 +266,7 @@ def reach_counts(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000
             return vertices.select("id").join(counts, "id", "left").select(
                 "id", F.coalesce("reach", F.lit(0)).alias("reach")
             )
-        closure = closure.unionByName(step).checkpoint(eager=True)
+        found.append(step)
         delta = step
     raise RoundLimitExceeded(f"closure did not finish in {max_rounds} rounds")
 
