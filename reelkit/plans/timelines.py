@@ -17,6 +17,7 @@ from reelkit.operators.ordered import (
     DEFAULT_MAX_HOT_KEYS,
     DEFAULT_ROWS_PER_CHUNK,
     asof_latest,
+    chunk_offsets,
     running_aggregates,
     with_row_context,
     with_time_context,
@@ -33,6 +34,11 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_gaps(current: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                 max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """Previous rating per member in (ts, movie_id) order, in one chunked window pass.
+
+    ``seq`` is the row number inside the chunk, less the one copied context
+    row, plus the rows of the member's earlier chunks.
+    """
     order = ["ts", "movie_id"]
     x = with_row_context(current, ["user_id"], order, "ts", 1, rows_per_chunk, max_hot_keys)
     w = Window.partitionBy("user_id", CHUNK).orderBy(*order)
@@ -41,16 +47,16 @@ def rating_gaps(current: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
         F.lag("movie_id").over(w).alias("prev_movie_id"),
         F.lag("rating").over(w).alias("prev_rating"),
         F.lag("ts").over(w).alias("_prev_ts"),
+        F.row_number().over(w).alias("_rn"),
+        F.sum(F.col(CONTEXT).cast("int")).over(Window.partitionBy("user_id", CHUNK)).alias("_nctx"),
     ).where(~F.col(CONTEXT))
-    seq = running_aggregates(
-        current.select("user_id", "movie_id", "ts", F.lit(1.0).alias("_one")),
-        ["user_id"], order, "ts", "_one", rows_per_chunk, max_hot_keys,
-    ).select("user_id", "movie_id", F.col("running_n").alias("seq"))
-    return x.join(seq, ["user_id", "movie_id"]).select(
+    offsets = chunk_offsets(x, ["user_id"])
+    x = x.join(F.broadcast(offsets), ["user_id", CHUNK], "left")
+    return x.select(
         "user_id",
         "movie_id",
         "ts",
-        F.col("seq").cast("bigint").alias("seq"),
+        (F.col("_rn") - F.col("_nctx") + F.coalesce("_offset", F.lit(0))).cast("bigint").alias("seq"),
         "prev_movie_id",
         "prev_rating",
         (F.unix_seconds("ts") - F.unix_seconds("_prev_ts")).cast("bigint").alias("gap_seconds"),
