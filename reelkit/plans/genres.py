@@ -240,15 +240,15 @@ def genre_liking_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("liked"), F.col("c")).otherwise(0)).alias("o1"),
         F.sum(F.when(~F.col("liked"), F.col("c")).otherwise(0)).alias("o0"),
     ).withColumn("row", F.col("o1") + F.col("o0"))
-    tot = obs.agg(
-        F.sum("o1").alias("c1"), F.sum("o0").alias("c0"), F.sum("row").alias("N"), F.count(F.lit(1)).alias("G")
-    ).withColumn("_j", F.lit(1))
-    e1 = F.col("row") * F.col("c1") / F.col("N")
-    e0 = F.col("row") * F.col("c0") / F.col("N")
+    # Table margins as one scalar subquery of four fields.
+    tot = obs.select(
+        F.struct(F.sum("o1").alias("c1"), F.sum("o0").alias("c0"), F.sum("row").alias("N"),
+                 F.count(F.lit(1)).alias("G"))
+    ).scalar()
+    e1 = F.col("row") * tot["c1"] / tot["N"]
+    e0 = F.col("row") * tot["c0"] / tot["N"]
     cell = F.try_divide((F.col("o1") - e1) ** 2, e1) + F.try_divide((F.col("o0") - e0) ** 2, e0)
-    stat = obs.withColumn("_j", F.lit(1)).join(F.broadcast(tot), "_j").groupBy("G").agg(
-        F.sum(cell).alias("statistic")
-    )
+    stat = obs.agg(F.sum(cell).alias("statistic"), F.count(F.lit(1)).alias("G"))
     return stat.select(
         "statistic",
         (F.col("G") - 1).cast("int").alias("dof"),

@@ -70,24 +70,16 @@ def catalog_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         df.where(F.col("_rule").isNull()).select(*cols).dropDuplicates(cols).write.mode("overwrite").parquet(
             f"{out}/clean/{name}"
         )
-        rows_in = read_table(spark, data_dir, name).agg(F.count(F.lit(1)).alias("rows_in"))
-        rejected = spark.read.parquet(f"{out}/quarantine/{name}").agg(F.count(F.lit(1)).alias("rejected"))
-        accepted = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/clean/{name}").agg(
-            F.count(F.lit(1)).alias("accepted")
-        )
-        # Three one-row counts joined on a constant key.
-        one = (
-            rows_in.withColumn("_j", F.lit(1))
-            .join(rejected.withColumn("_j", F.lit(1)), "_j")
-            .join(accepted.withColumn("_j", F.lit(1)), "_j")
-        )
+        rows_in = read_table(spark, data_dir, name).select(F.count(F.lit(1))).scalar()
+        rejected = spark.read.parquet(f"{out}/quarantine/{name}").select(F.count(F.lit(1))).scalar()
+        accepted = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/clean/{name}").select(F.count(F.lit(1))).scalar()
         reports.append(
-            one.select(
+            spark.range(1).select(
                 F.lit(name).alias("table_name"),
-                "rows_in",
-                "rejected",
-                (F.col("rows_in") - F.col("rejected") - F.col("accepted")).alias("repeated"),
-                "accepted",
+                rows_in.alias("rows_in"),
+                rejected.alias("rejected"),
+                (rows_in - rejected - accepted).alias("repeated"),
+                accepted.alias("accepted"),
             )
         )
     return reduce(DataFrame.unionByName, reports)

@@ -152,15 +152,9 @@ def kernel_density(values: DataFrame, col: str, points: list[float], bandwidth:
         (F.col("c") * F.exp(-0.5 * F.pow((F.col("point") - F.col("x")) / bandwidth, 2))).alias("k"),
         "c",
     )
-    total = hist.agg(F.sum("c").alias("n"))
-    return _density_join(contrib, total, norm)
-
-
-def _density_join(contrib: DataFrame, total: DataFrame, norm: float) -> DataFrame:
-    sums = contrib.groupBy("point").agg(F.sum("k").alias("k")).withColumn("_j", F.lit(1))
-    return sums.join(F.broadcast(total.withColumn("_j", F.lit(1))), "_j").select(
-        "point", (F.col("k") * norm / F.col("n")).alias("density")
-    )
+    total = hist.select(F.sum("c")).scalar()
+    sums = contrib.groupBy("point").agg(F.sum("k").alias("k"))
+    return sums.select("point", (F.col("k") * norm / total).alias("density"))
 
 
 def rating_density(spark: SparkSession, data_dir: str, bandwidth: float = 0.25) -> DataFrame:
@@ -170,9 +164,9 @@ def rating_density(spark: SparkSession, data_dir: str, bandwidth: float = 0.25)
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "ratings")
     counts = r.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.agg(F.sum("n").alias("_all"), F.max("n").alias("_top")).withColumn("_j", F.lit(1))
-    return counts.withColumn("_j", F.lit(1)).join(F.broadcast(totals), "_j").select(
-        "rating", "n", (F.col("n") / F.col("_all")).alias("share"), (F.col("n") == F.col("_top")).alias("is_mode")
+    totals = counts.select(F.struct(F.sum("n").alias("all"), F.max("n").alias("top"))).scalar()
+    return counts.select(
+        "rating", "n", (F.col("n") / totals["all"]).alias("share"), (F.col("n") == totals["top"]).alias("is_mode")
     )
 
 
@@ -316,12 +310,10 @@ def baseline_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film-mean predictor fitted before 2024, judged on ratings from 2024 on."""
     train, test = split_by_time(_current(spark, data_dir))
     film_mean = train.groupBy("movie_id").agg(F.avg("rating").alias("film_mean"))
-    overall = train.agg(F.avg("rating").alias("global_mean")).withColumn("_j", F.lit(1))
+    overall = train.select(F.avg("rating")).scalar()
     pred = (
         test.join(film_mean, "movie_id", "left")
-        .withColumn("_j", F.lit(1))
-        .join(F.broadcast(overall), "_j")
-        .select("rating", F.coalesce("film_mean", "global_mean").alias("pred"))
+        .select("rating", F.coalesce(F.col("film_mean"), overall).alias("pred"))
         .withColumn("res", F.col("rating") - F.col("pred"))
     )
     s = pred.agg(
@@ -369,11 +361,11 @@ def popularity_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10)
         "pos",
         F.col("first_pos") + F.row_number().over(Window.partitionBy("n").orderBy("movie_id")) - 1,
     ).select("movie_id", "pos")
-    films = pop.agg(F.count(F.lit(1)).alias("films")).withColumn("_j", F.lit(1))
+    films = pop.select(F.count(F.lit(1))).scalar()
     seen = train.select("user_id", "movie_id").join(pos, "movie_id")
-    per_member = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("r")).withColumn("_j", F.lit(1))
-    cand = per_member.join(F.broadcast(films), "_j").select(
-        "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("r") + k, F.col("films")))).alias("pos")
+    per_member = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
+    cand = per_member.select(
+        "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("r") + k, films))).alias("pos")
     )
     unseen = cand.join(seen.select("user_id", "pos"), ["user_id", "pos"], "left_anti")
     recs = (

@@ -181,20 +181,20 @@ WORST_TAGS_SQL = _TAG_RANKING_CTE + "SELECT tag, mean_rating, rank FROM ranked W
 def top_tag_correlation(tagged: DataFrame) -> DataFrame:
     """Sample Pearson correlation of rating with "has the most frequent tag".
 
-    The most frequent tag is a top-1 over tag counts (ties: smallest tag), and
-    reaches the rows through a one-row broadcast join, not a driver round trip.
+    The most frequent tag is a top-1 over tag counts (ties: smallest tag),
+    used as a scalar subquery rather than fetched to the driver.
     Zero spread gives NULL through ``try_divide`` instead of an error.
     """
     rows = tagged.where(F.col("tag").isNotNull() & F.col("rating").isNotNull()).select("tag", "rating")
-    top = (
+    top_tag = (
         rows.groupBy("tag").agg(F.count(F.lit(1)).alias("_n"))
         .orderBy(F.col("_n").desc(), F.col("tag").asc())
         .limit(1)
-        .select(F.col("tag").alias("top_tag"))
-    )
-    flagged = rows.join(F.broadcast(top), F.col("tag") == F.col("top_tag"), "left").select(
-        F.col("top_tag").isNotNull().cast("double").alias("x"), F.col("rating").alias("y")
+        .select("tag")
+        .scalar()
     )
+    flagged = rows.select(F.coalesce(F.col("tag") == top_tag, F.lit(False)).cast("double").alias("x"),
+                          F.col("rating").alias("y"))
     stats = flagged.agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_samp("x", "y").alias("_cov"),
@@ -202,10 +202,7 @@ def top_tag_correlation(tagged: DataFrame) -> DataFrame:
         F.stddev_samp("y").alias("_sy"),
     )
     corr = F.when(F.col("n") >= 2, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
-    # Both sides hold at most one row; join them on a constant key.
-    s = stats.withColumn("_k", F.lit(1))
-    t = top.withColumn("_k", F.lit(1))
-    return F.broadcast(t).join(s, "_k", "right").select("top_tag", "n", corr.alias("correlation"))
+    return stats.select(top_tag.alias("top_tag"), "n", corr.alias("correlation"))
 
 
 def top_tag_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

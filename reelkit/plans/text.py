@@ -49,14 +49,12 @@ def review_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _reviews(spark, data_dir)
-    n_docs = r.agg(F.count(F.lit(1)).alias("N")).withColumn("_j", F.lit(1))
+    n_docs = r.select(F.count(F.lit(1))).scalar()
     tf = r.select("review_id", F.explode(words("text")).alias("word")).groupBy("review_id", "word").agg(
         F.count(F.lit(1)).alias("tf")
     )
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    idf = df.withColumn("_j", F.lit(1)).join(F.broadcast(n_docs), "_j").select(
-        "word", "df", F.log((F.col("N") + 1) / (F.col("df") + 1)).alias("idf")
-    )
+    idf = df.select("word", "df", F.log((n_docs + 1) / (F.col("df") + 1)).alias("idf"))
     return tf.join(idf, "word").select(
         "review_id", "word", "tf", "df", "idf", (F.col("tf") * F.col("idf")).alias("tf_idf")
     )
@@ -252,13 +250,8 @@ def frequent_tags_approx(spark: SparkSession, data_dir: str, support: float = 0.
     """
     t = read_table(spark, data_dir, "tags").where(F.col("tag").isNotNull()).select("tag")
     cands = t.stat.freqItems(["tag"], support).collect()[0][0]
-    total = t.agg(F.count(F.lit(1)).alias("_n")).withColumn("_j", F.lit(1))
+    total = t.select(F.count(F.lit(1))).scalar()
     if not cands:
         return t.limit(0).select("tag", F.lit(0.0).alias("share"))
     hits = t.where(F.col("tag").isin(list(cands))).groupBy("tag").agg(F.count(F.lit(1)).alias("c"))
-    return (
-        hits.withColumn("_j", F.lit(1))
-        .join(F.broadcast(total), "_j")
-        .select("tag", (F.col("c") / F.col("_n")).alias("share"))
-        .where(F.col("share") > support)
-    )
+    return hits.select("tag", (F.col("c") / total).alias("share")).where(F.col("share") > support)

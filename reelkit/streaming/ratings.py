@@ -8,6 +8,8 @@ same state instead of training twice.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,7 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkit.functions.stats import t_p_value
+from reelkit.functions.stats import student_t_two_sided
 from reelkit.functions.text import words
 from reelkit.operators.current import is_valid_rating
 from reelkit.operators.tables import VersionedTable
@@ -43,6 +45,27 @@ def ingest_rating_files(stream: DataFrame, table: str, quarantine: str, checkpoi
     return VersionedTable(spark, table).read("current")
 
 
+def welch_from_sums(a, b) -> tuple:
+    """Welch's t-test from per-group (n, sum, sum of squares); NULLs where undefined."""
+
+    def parts(g):
+        if g is None or not g["n"]:
+            return 0, None, None
+        n, mean = g["n"], g["s"] / g["n"]
+        var = (g["ss"] - g["s"] * g["s"] / n) / (n - 1) if n > 1 else None
+        return n, mean, var
+
+    na, ma, va = parts(a)
+    nb, mb, vb = parts(b)
+    t = df = p = None
+    if va is not None and vb is not None and (va / na + vb / nb) > 0:
+        se2 = va / na + vb / nb
+        t = (ma - mb) / math.sqrt(se2)
+        df = se2 * se2 / ((va / na) ** 2 / (na - 1) + (vb / nb) ** 2 / (nb - 1))
+        p = student_t_two_sided(t, df)
+    return na, nb, ma, mb, t, df, p
+
+
 def welch_ab_test(stream: DataFrame, work: str) -> DataFrame:
     """Running Welch t-test of ratings, even member ids against odd ones.
 
@@ -57,24 +80,11 @@ def welch_ab_test(stream: DataFrame, work: str) -> DataFrame:
     log = BatchLog(stream.sparkSession, f"{work}/tests")
 
     def test(batch: DataFrame, batch_id: int) -> DataFrame:
-        a = batch.where("is_a").select(F.col("n").alias("n_a"), F.col("s").alias("s_a"), F.col("ss").alias("ss_a"))
-        b = batch.where("NOT is_a").select(F.col("n").alias("n_b"), F.col("s").alias("s_b"), F.col("ss").alias("ss_b"))
-        one = batch.sparkSession.range(1).select(F.lit(1).alias("_j"))
-        x = one.join(a.withColumn("_j", F.lit(1)), "_j", "left").join(b.withColumn("_j", F.lit(1)), "_j", "left")
-        x = x.fillna(0, ["n_a", "n_b"]).select(
-            F.col("n_a").cast("bigint").alias("n_a"), F.col("n_b").cast("bigint").alias("n_b"),
-            (F.col("s_a") / F.col("n_a")).alias("mean_a"), (F.col("s_b") / F.col("n_b")).alias("mean_b"),
-            F.when(F.col("n_a") > 1, (F.col("ss_a") - F.col("s_a") * F.col("s_a") / F.col("n_a")) / (F.col("n_a") - 1)).alias("va"),
-            F.when(F.col("n_b") > 1, (F.col("ss_b") - F.col("s_b") * F.col("s_b") / F.col("n_b")) / (F.col("n_b") - 1)).alias("vb"),
-        )
-        se2 = F.col("va") / F.col("n_a") + F.col("vb") / F.col("n_b")
-        ok = F.col("va").isNotNull() & F.col("vb").isNotNull() & (se2 > 0)
-        t = F.when(ok, (F.col("mean_a") - F.col("mean_b")) / F.sqrt(se2))
-        df = F.when(ok, se2 * se2 / (
-            (F.col("va") / F.col("n_a")) ** 2 / (F.col("n_a") - 1) + (F.col("vb") / F.col("n_b")) ** 2 / (F.col("n_b") - 1)
-        ))
-        return x.select("n_a", "n_b", "mean_a", "mean_b", t.alias("t"), df.alias("df")).withColumn(
-            "p_value", t_p_value(F.col("t"), F.col("df"))
+        # The complete-mode aggregate holds at most two rows, one per group.
+        groups = {r["is_a"]: r for r in batch.collect()}
+        out = welch_from_sums(groups.get(True), groups.get(False))
+        return batch.sparkSession.createDataFrame(
+            [out], "n_a BIGINT, n_b BIGINT, mean_a DOUBLE, mean_b DOUBLE, t DOUBLE, df DOUBLE, p_value DOUBLE"
         )
 
     run_available(g.writeStream.outputMode("complete").foreachBatch(log.writer(test)), f"{work}/checkpoint")
