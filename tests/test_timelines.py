@@ -49,3 +49,22 @@ def test_asof_split(spark, sf001):
     args = (left, right, ["user_id"], "ts", "pts", "pid", ["pid", "pts"])
     plain = spark_rows(asof_latest(*args))
     assert_same(asof_latest(*args, rows_per_chunk=3, max_hot_keys=100_000), plain)
+
+
+def test_forward_fill_leading_nulls_and_chunk_edges(spark):
+    import datetime as dt
+
+    from reelkit.operators.ordered import forward_fill
+
+    t0 = dt.datetime(2024, 6, 1)
+    # Made-up events: member 1 starts with NULLs, member 2 never has a value,
+    # member 3 has many rows so that tiny chunks split it.
+    rows = [(1, 1, t0, None), (2, 1, t0 + dt.timedelta(seconds=1), None), (3, 1, t0 + dt.timedelta(seconds=2), "A"),
+            (4, 1, t0 + dt.timedelta(seconds=3), None), (5, 2, t0, None), (6, 2, t0 + dt.timedelta(seconds=9), None)]
+    rows += [(100 + i, 3, t0 + dt.timedelta(minutes=i), ("Z" if i == 2 else None)) for i in range(40)]
+    df = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp, zip string")
+    for kw in ({}, {"rows_per_chunk": 3, "max_hot_keys": 1000}):
+        got = {r["event_id"]: r["filled"] for r in forward_fill(df, ["user_id"], ["ts", "event_id"], "ts", "zip", **kw).collect()}
+        assert [got[i] for i in (1, 2, 3, 4)] == [None, None, "A", "A"]
+        assert got[5] is None and got[6] is None
+        assert [got[100 + i] for i in range(3)] == [None, None, "Z"] and all(got[100 + i] == "Z" for i in range(3, 40))
