@@ -68,3 +68,18 @@ def test_forward_fill_leading_nulls_and_chunk_edges(spark):
         assert [got[i] for i in (1, 2, 3, 4)] == [None, None, "A", "A"]
         assert got[5] is None and got[6] is None
         assert [got[100 + i] for i in range(3)] == [None, None, "Z"] and all(got[100 + i] == "Z" for i in range(3, 40))
+
+
+def test_asof_equal_times_and_ties(spark):
+    import datetime as dt
+
+    from reelkit.operators.ordered import asof_latest
+
+    t = dt.datetime(2024, 6, 1, 12)
+    # Made-up probes and plays: equal times match, ties go to the largest id,
+    # a probe before any play gets NULL, another key never matches.
+    left = spark.createDataFrame([(1, 7, t), (2, 7, t - dt.timedelta(hours=1)), (3, 8, t)], "rid long, k long, lt timestamp")
+    right = spark.createDataFrame([(10, 7, t), (11, 7, t), (9, 7, t - dt.timedelta(minutes=30))], "pid long, k long, pt timestamp")
+    for kw in ({}, {"rows_per_chunk": 1, "max_hot_keys": 100}):
+        got = {r["rid"]: r["pid"] for r in asof_latest(left, right, ["k"], "lt", "pt", "pid", ["pid", "pt"], **kw).collect()}
+        assert got == {1: 11, 2: None, 3: None}
