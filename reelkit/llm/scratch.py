@@ -23,12 +23,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_small(big: DataFrame, side: DataFrame, on: str, how: str, bytes_per_row: int = 16) -> DataFrame:
+def join_small(big: DataFrame, side: DataFrame, on: str, how: str, array: str | None = None) -> DataFrame:
     """Join ``big`` with a stored table, copied to all executors only if small.
 
-    ``side`` is counted first (cheap for a stored table).  Up to
-    BROADCAST_BYTES it is broadcast, so ``big`` stays where it is; above that
-    both sides are shuffled.
+    ``side`` is measured first (cheap for a stored table): 16 bytes a row, and
+    8 for each element of its ``array`` column.  Up to BROADCAST_BYTES it is
+    broadcast, so ``big`` stays where it is; above that both are shuffled.
     """
-    small = side.count() * bytes_per_row <= BROADCAST_BYTES
+    size = F.lit(16) + (8 * F.size(array) if array else 0)
+    small = (side.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
     return big.join(F.broadcast(side) if small else side.hint("merge"), on, how)
