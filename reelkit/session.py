@@ -8,6 +8,8 @@ ever overwrites another run's output.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,12 +34,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "reelk
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: writing job state to a machine-local
-    temporary folder would not survive the loss of an executor.
+    A session on one machine gets a temporary folder where none is set.  On a
+    cluster that raises: job state in a machine-local folder would not survive
+    the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="reelkit-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
