@@ -17,7 +17,7 @@ from reelkit.session import run_folder
 from reelkit.sources.tables import read_table
 from reelkit.streaming import activity as SA
 from reelkit.streaming import ratings as SR
-from reelkit.streaming.common import file_stream
+from reelkit.streaming.common import table_stream
 
 log = logging.getLogger("reelkit")
 
@@ -26,7 +26,7 @@ BLOCKED_ACCOUNTS = [2]
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, data_dir, "activity", "activity.parquet")
+    return table_stream(spark, data_dir, "activity")
 
 
 def activity_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def stream_kmeans_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, data_dir, "ratings", "ratings.parquet")
+    return table_stream(spark, data_dir, "ratings")
 
 
 def stream_rating_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def stream_online_rating_regression(spark: SparkSession, data_dir: str) -> DataF
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, data_dir, "reviews", "reviews.parquet")
+    return table_stream(spark, data_dir, "reviews")
 
 
 def stream_review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

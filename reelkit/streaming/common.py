@@ -44,6 +44,20 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a whole table, stored as one Parquet file or as a folder of part files.
+
+    A micro-batch takes a few files per executor core, so its state and
+    output stay bounded however large the table is.
+    """
+    per_batch = files_per_batch or 4 * spark.sparkContext.defaultParallelism
+    return (
+        spark.readStream.schema(SCHEMAS[table])
+        .option("maxFilesPerTrigger", per_batch)
+        .parquet(f"{data_dir.rstrip('/')}/{table}.parquet*")
+    )
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available (in micro-batches), then stop."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

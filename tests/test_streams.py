@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+from functools import partial
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelkit.plans import streams as ST
 from reelkit.plans.ratings import RATINGS_UPSERT_SQL
-from reelkit.sources.tables import read_table
+from reelkit.sources.tables import SCHEMAS, read_table
 from reelkit.streaming import activity as SA
 from reelkit.streaming import ratings as SR
 from reelkit.streaming.common import file_stream
@@ -158,11 +160,12 @@ def test_watch_durations(spark, sf001):
       GROUP BY p.event_id, p.user_id, p.movie_id, p.ts"""
     want = {r[0]: r for r in duck(sf001, sql).rows}
     got = {r["play_event_id"]: tuple(r) for r in ST.stream_watch_durations(spark, sf001).collect()}
-    assert set(got) <= set(want)
+    last = duck(sf001, "SELECT max(ts) FROM activity").rows[0][0]
+    passed = {k for k, w in want.items() if w[4] is not None or w[3] + dt.timedelta(hours=4) <= last}
+    assert set(got) == passed
     for k, g in got.items():
         w = want[k]
         assert g[4] == w[4] and (g[5] is None) == (w[5] is None) and (g[5] is None or abs(g[5] - w[5]) < 1e-6)
-    assert all(k in got for k, w in want.items() if w[4] is not None)
 
 
 def test_ab_test_and_words(spark, sf001):
@@ -205,6 +208,66 @@ def test_member_state_restart_equals_uninterrupted(spark, sf0001, tmp_path):
     assert_same(resumed, spark_rows(one_run))
 
 
+ACTIVITY = SCHEMAS["activity"]
+BASE = dt.datetime(2024, 6, 10, 10, 0, 0)
+
+
+def _event(event_id, minute, kind="browse"):
+    at = BASE + dt.timedelta(minutes=minute)
+    return (event_id, 7, kind, None, "/", 200, None, None, at, at)
+
+
+@pytest.mark.parametrize("cut", [[4], [1, 1, 1, 1], [2, 2], [3, 1]])
+@pytest.mark.parametrize(
+    "late",
+    [
+        # Made-up events: a late browse before a logout, and a late logout between two events.
+        [_event(1, 0), _event(2, 20, "logout"), _event(3, 25), _event(4, 10)],
+        [_event(1, 0), _event(2, 20), _event(3, 5), _event(4, 10, "logout")],
+    ],
+)
+def test_sessions_do_not_depend_on_how_files_are_cut(spark, tmp_path, late, cut):
+    landing = tmp_path / "in"
+    os.makedirs(landing)
+    at = 0
+    for i, n in enumerate([*cut, 1]):
+        rows = late[at : at + n] if i < len(cut) else [_event(9, 60 * 24 * 9)]
+        at += n
+        part = tmp_path / f"part{i}"
+        spark.createDataFrame(rows, ACTIVITY).coalesce(1).write.parquet(str(part))
+        os.link(next(part.glob("*.parquet")), landing / f"activity-{i}.parquet")
+    got = SA.closing_sessions(file_stream(spark, str(landing), "activity", files_per_batch=1), str(tmp_path / "w"))
+    found = {(r.user_id, r.start_ts): (r.duration_ms, r.n_events, r.closed) for r in got.collect()}
+    events = sorted((7, e[0], e[2], e[8]) for e in late)
+    want = {(u, s): (int((e - s).total_seconds() * 1000), n, c) for u, s, e, n, c in _sessions(events, True)}
+    assert found == want
+
+
+FOLDER_JOBS = [
+    (ST.stream_review_word_counts, "reviews", "ts"),
+    (ST.stream_ab_rating_test, "ratings", "ts"),
+    (ST.stream_rating_file_ingest, "ratings", "ts"),
+    (ST.stream_member_state, "activity", "received"),
+    (ST.stream_closing_sessions, "activity", "received"),
+    (ST.stream_watch_durations, "activity", "received"),
+    (ST.activity_stream_ingest, "activity", "received"),
+    (ST.stream_zip_error_rates, "activity", "received"),
+]
+
+
+@pytest.mark.parametrize("job,table,order", FOLDER_JOBS, ids=[j.__name__ for j, _, _ in FOLDER_JOBS])
+def test_folder_in_several_batches_equals_one_file(spark, sf0001, tmp_path, monkeypatch, job, table, order):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("movies", "genome_tags", "genome_scores", "lexicon"):
+        os.symlink(f"{sf0001}/{name}.parquet", folder / f"{name}.parquet")
+    _land(_cut(spark, table, sf0001, str(tmp_path / "cut"), 3, order), str(folder / f"{table}.parquet"), 3, table)
+    whole = spark_rows(job(spark, sf0001))
+    monkeypatch.setattr(ST, "table_stream", partial(ST.table_stream, files_per_batch=1))
+    assert len(whole) > 0
+    assert_same(job(spark, str(folder)), whole)
+
+
 def test_late_event_bridges_sessions(spark, tmp_path):
     # Made-up events: two visits 40 minutes apart, then a late event between them.
     base = dt.datetime(2024, 6, 10, 10, 0, 0)
