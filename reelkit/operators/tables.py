@@ -8,7 +8,6 @@ so a job that dies half-way leaves the table as it was.  Nothing is deleted.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Callable
 
@@ -37,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of everything in a folder."""
+    fs, p, _ = _hadoop_fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, p, _ = _hadoop_fs(spark, path)
     fs.create(p, True).close()
@@ -79,13 +84,3 @@ class VersionedTable:
             make(base).write.mode("overwrite").parquet(f"{base}/{name}")
         touch(self.spark, f"{base}/{_COMMITTED}")
         return gen
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with the local file system."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def parquet_files(folder: str) -> list[str]:
-    folder = local_path(folder)
-    return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))

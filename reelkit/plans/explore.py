@@ -25,7 +25,9 @@ def activity_zip_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     Events are counted once (first delivery); anonymous events keep their
     own value.  ``filled`` stays NULL until the member's first known zip.
     """
-    ev = distinct_events(read_table(spark, data_dir, "activity")).select("event_id", "user_id", "ts", "zip_code")
+    ev = distinct_events(
+        read_table(spark, data_dir, "activity").select("event_id", "user_id", "ts", "zip_code", "received")
+    ).drop("received")
     members = ev.where(F.col("user_id").isNotNull())
     filled = forward_fill(members, ["user_id"], ["ts", "event_id"], "ts", "zip_code")
     anon = ev.where(F.col("user_id").isNull()).withColumn("filled", F.col("zip_code"))

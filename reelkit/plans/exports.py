@@ -41,7 +41,7 @@ def ratings_orc_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
     """The current-ratings table as ORC files, clustered by member, read back."""
     path = out_dir or run_folder(spark, "ratings_orc")
     cur = current_ratings(read_table(spark, data_dir, "ratings"))
-    cur.repartition("user_id").sortWithinPartitions("user_id", "movie_id").write.mode("overwrite").orc(path)
+    cur.hint("rebalance", "user_id").sortWithinPartitions("user_id", "movie_id").write.mode("overwrite").orc(path)
     return spark.read.schema(CURRENT_SCHEMA).orc(path)
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.operators.current import is_valid_rating
+from reelkit.operators.tables import stored_bytes
 from reelkit.session import run_folder
-from reelkit.sources.tables import SCHEMAS, read_table, small_dimension
+from reelkit.sources.tables import SCHEMAS, read_table, small_dimension, table_path
 
 
 class DataRuleViolation(RuntimeError):
@@ -188,7 +189,8 @@ def write_monthly_ratings(ratings: DataFrame, path: str) -> None:
         F.year("ts").alias("year"), F.month("ts").alias("month"),
     )
     (
-        valid.repartition("year", "month")
+        # Whole months together where they are small, large months in several tasks.
+        valid.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
@@ -216,6 +218,9 @@ FROM ratings WHERE rating IN (0.5,1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5.0) AND ts >=
 
 # ---------------------------------------------------------------- compaction
 
+COMPACT_FILE_BYTES = 512 << 20
+
+
 def compact(df: DataFrame, path: str, files: int, order: list[str]) -> None:
     """Rewrite ``df`` into ``files`` files, range-clustered and sorted by ``order``.
 
@@ -227,8 +232,12 @@ def compact(df: DataFrame, path: str, files: int, order: list[str]) -> None:
     df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
 
 
-def activity_compaction(spark: SparkSession, data_dir: str, files: int = 4, out_dir: str | None = None) -> DataFrame:
+def activity_compaction(
+    spark: SparkSession, data_dir: str, files: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the activity table as ``files`` files, by default one per COMPACT_FILE_BYTES of input."""
     path = out_dir or run_folder(spark, "activity_compaction")
+    files = files or 1 + stored_bytes(spark, table_path(data_dir, "activity")) // COMPACT_FILE_BYTES
     compact(read_table(spark, data_dir, "activity"), path, files, ["user_id", "ts"])
     return spark.read.schema(SCHEMAS["activity"]).parquet(path)
 
@@ -238,9 +247,6 @@ ACTIVITY_COMPACTION_SQL = "SELECT * FROM activity"
 
 # ---------------------------------------------------------------- delimited text
 
-# Stand-in the reader uses for an unquoted empty field before it turns it into NULL.
-NULL_MARKER = "\\N"
-
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',

@@ -34,15 +34,14 @@ SELECT word, count(*) AS count FROM (SELECT unnest(string_split(text, ' ')) AS w
 def review_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent word pairs; first counted per review, then per bigram (two partial aggregates)."""
     r = _reviews(spark, data_dir).select("review_id", words("text").alias("w"))
-    pairs = r.select(
+    pairs = r.where(F.size("w") >= 2).select(
         "review_id",
         F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.size("w") - 2),
-                lambda i: F.concat(F.element_at("w", i + 1), F.lit(" "), F.element_at("w", i + 2)),
+            F.zip_with(
+                F.slice("w", 1, F.size("w") - 1), F.slice("w", 2, F.size("w") - 1), lambda a, b: F.concat(a, F.lit(" "), b)
             )
         ).alias("bigram"),
-    ).where(F.col("bigram").isNotNull())
+    )
     per_review = pairs.groupBy("review_id", "bigram").agg(F.count(F.lit(1)).alias("c"))
     return per_review.groupBy("bigram").agg(F.sum("c").alias("count"), F.count(F.lit(1)).alias("reviews"))
 
