@@ -155,10 +155,11 @@ def distinct_events(activity: DataFrame) -> DataFrame:
 
 
 def rate_event_last_play(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity = read_table(spark, data_dir, "activity").where(
-        F.col("event_type").isin("rate", "play") & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+    activity = read_table(spark, data_dir, "activity").select(
+        "event_id", "user_id", "event_type", "movie_id", "ts", "received"
     )
-    ev = distinct_events(activity.select("event_id", "user_id", "movie_id", "event_type", "ts", "received"))
+    # The first delivery decides what an event is, so it is picked before any filter.
+    ev = distinct_events(activity).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     rates = ev.where(F.col("event_type") == "rate").select(F.col("event_id").alias("rate_event_id"), "user_id", "movie_id", F.col("ts").alias("rate_ts"))
     plays = ev.where(F.col("event_type") == "play").select(
         "user_id", "movie_id", F.col("event_id").alias("play_event_id"), F.col("ts").alias("play_ts")
