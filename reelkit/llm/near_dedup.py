@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.llm.scratch import join_small, stored
-from reelkit.llm.words import WordRule, mix, signed, slices, spans, split_words
+from reelkit.llm.words import WordRule, mix, signed, slices, split_words
 from reelkit.operators.graph import connected_components
 
 HASHES = 256

@@ -2,11 +2,14 @@
 
 A rule rejects documents whose score on one measure exceeds a cutoff.  Instead
 of guessing cutoffs, they are chosen per stratum (language) from labelled
-documents: the strictest cutoff whose false-rejection rate is proven small.
-"Proven" means that the exact binomial (Clopper-Pearson) upper bound on the
-share of good documents rejected stays below the allowed risk.  Every pair of
-stratum, measure and candidate cutoff is one test, and the confidence is split
-over all of them, so the guarantee holds for all chosen cutoffs at once.
+documents: those that catch most bad documents while the share of good ones
+they reject is proven small.  "Proven" means that the exact binomial
+(Clopper-Pearson) upper bound on that share stays below the allowed risk.
+
+The risk allowed per stratum is split over its measures, so it holds for all
+rules together.  Cutoffs are tested from the loosest to the strictest and the
+test stops at the first that fails; such a sequence needs no correction of its
+own, and the confidence is split over the pairs of stratum and measure.
 
 Where too few labelled documents exist to prove anything, the rule stays off
 and the stratum keeps its documents.
@@ -23,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.llm.scratch import join_small, stored
-from reelkit.llm.words import WordRule, slices, spans, split_words
+from reelkit.llm.words import WordRule, slices, split_words
 
 SYMBOLS = b"#*$%&|<>"
-MEASURES = ("symbols_per_word", "repeated_share", "duplicate_line_share", "shouting_share", "marks_per_word")
+MEASURES = ("marks_per_word", "repeated_share", "duplicate_line_share")
 # Cutoffs tried for each measure.
 CUTOFFS = (0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.75, 1.0, 1.5)
 MAX_RISK = 0.05
@@ -36,7 +39,6 @@ _WORDS = WordRule()
 _LINES = WordRule(separators=[0x0A])
 _table = lambda chars: np.isin(np.arange(256), list(chars))
 _SYMBOL, _MARK = _table(SYMBOLS), _table(b"#*$%&|<>!?=+~^_{}[]\\\\")
-_UPPER, _LOWER = _table(range(65, 91)), _table(range(97, 123))
 _CONTINUES = _table(range(0x80, 0xC0))
 
 
@@ -88,8 +90,6 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_repeat_words": repeated,
             "n_lines": np.bincount(line_owner[filled], minlength=n),
             "n_marks": _per_text(_MARK[data], bounds),
-            "n_upper": _per_text(_UPPER[data], bounds),
-            "n_lower": _per_text(_LOWER[data], bounds),
         }
         arrays = [pa.array(np.asarray(v, np.int64)) for v in columns.values()]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("stratum"), *arrays], ["doc_id", "stratum", *columns])
@@ -109,15 +109,13 @@ def text_measures(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     counts = docs.mapInArrow(
         _measure,
         f"doc_id {key}, stratum string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, n_lines long, n_marks long, n_upper long, n_lower long",
+        "n_repeat_words long, n_lines long, n_marks long",
     )
     share = lambda part, whole: F.col(part) / F.greatest(whole, F.lit(1))
     return counts.select(
         "doc_id", "stratum", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        share("n_symbols", F.col("n_words")).alias("symbols_per_word"),
         share("n_repeat_words", F.col("n_words")).alias("repeated_share"),
         share("n_dup_lines", F.col("n_lines")).alias("duplicate_line_share"),
-        share("n_upper", F.col("n_upper") + F.col("n_lower")).alias("shouting_share"),
         share("n_marks", F.col("n_words")).alias("marks_per_word"),
     )
 
@@ -141,31 +139,53 @@ def rejection_bound(rejected: int, total: int, error: float) -> float:
     return high
 
 
+def fails_base_rules():
+    """Fewer than 50 words, or more than half of them in repeated three-word windows."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def safe_cutoffs(
     measures: DataFrame, labels: DataFrame, max_risk: float = MAX_RISK, confidence: float = CONFIDENCE
 ) -> dict[tuple[str, str], float]:
-    """The lowest proven cutoff per (stratum, measure), from good documents' scores.
+    """The most useful proven cutoff per (stratum, measure).
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good).  Only counts per
-    stratum and cutoff reach the driver.
+    ``labels`` has ``doc_id`` and ``quality`` (1: good, 0: bad).  Of the proven
+    cutoffs the loosest that catches the most bad documents is taken, and none
+    if all catch too few.  Documents that fail the base rules are left out.
+    Only counts per stratum and cutoff reach the driver.
     """
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    held_out = join_small(measures, good, "doc_id", "left_semi")
-    # The allowed number of false rejections shrinks with the number of tests.
-    above = [F.count_if(F.col(m) > c).alias(f"{m}:{i}") for m in MEASURES for i, c in enumerate(CUTOFFS)]
-    counts = held_out.groupBy("stratum").agg(F.count(F.lit(1)).alias("total"), *above).collect()
-    error = (1 - confidence) / max(1, len(counts) * len(above))
-    chosen = {}
-    for row in counts:
-        for m in MEASURES:
-            for i, cutoff in enumerate(CUTOFFS):
-                rejected = row[f"{m}:{i}"]
-                if rejected <= max_risk * row["total"] and rejection_bound(rejected, row["total"], error) <= max_risk:
-                    chosen[row["stratum"], m] = cutoff
+    judged = stored(labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")), "labels")
+    left = join_small(measures.where(~fails_base_rules()), judged, "doc_id", "inner")
+    risk = max_risk / len(MEASURES)
+    chosen: dict[tuple[str, str], float] = {}
+    for m in MEASURES:
+        # A measure is worth what it catches of the documents that earlier ones let through.
+        above = [F.count_if((F.col("quality") == q) & (F.col(m) > c)).alias(f"{i}:{q}") for i, c in enumerate(CUTOFFS) for q in (0, 1)]
+        totals = [F.count_if(F.col("quality") == q).alias(name) for q, name in enumerate(("bad", "good"))]
+        counts = left.groupBy("stratum").agg(*totals, *above).collect()
+        error = (1 - confidence) / max(1, len(counts) * len(MEASURES))
+        for row in counts:
+            # It must catch bad documents more often than it may cost good ones.
+            caught = risk * row["bad"]
+            for i in reversed(range(len(CUTOFFS))):
+                rejected = row[f"{i}:1"]
+                if rejected > risk * row["good"] or rejection_bound(rejected, row["good"], error) > risk:
                     break
+                if row[f"{i}:0"] > caught:
+                    caught = row[f"{i}:0"]
+                    chosen[row["stratum"], m] = CUTOFFS[i]
+        left = left.where(~exceeds({k: c for k, c in chosen.items() if k[1] == m}))
     return chosen
 
 
+def exceeds(cutoffs: dict[tuple[str, str], float]):
+    """Whether a document's score is above a cutoff of its stratum."""
+    above = F.lit(False)
+    for (stratum, measure), cutoff in sorted(cutoffs.items()):
+        above = above | ((F.col("stratum") == stratum) & (F.col(measure) > cutoff))
+    return above
+
+
 def judge_quality(
     documents: DataFrame, labels: DataFrame, max_risk: float = MAX_RISK, confidence: float = CONFIDENCE
 ) -> DataFrame:
@@ -178,11 +198,7 @@ def judge_quality(
     """
     measures = stored(text_measures(documents), "text_measures")
     cutoffs = safe_cutoffs(measures, labels, max_risk, confidence)
-    rejected = F.lit(False)
-    for (stratum, measure), cutoff in sorted(cutoffs.items()):
-        rejected = rejected | ((F.col("stratum") == stratum) & (F.col(measure) > cutoff))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measures.withColumn("base_failed", failed).withColumn("kept", ~failed & ~rejected)
+    return measures.withColumn("base_failed", fails_base_rules()).withColumn("kept", ~F.col("base_failed") & ~exceeds(cutoffs))
 
 
 def judge_documents(spark, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_cutoffs_reject_junk_and_spare_good_documents(spark):
     good = [prose(rng, 80) for _ in range(600)]
     junk = [prose(rng, 80).replace(" ", "%%% ") for _ in range(50)]
     documents = spark.createDataFrame(rows(good + junk), SCHEMA)
-    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(0, 650)][:300], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, 1) for i in range(300)] + [(i, 0) for i in range(600, 620)], "doc_id long, quality int")
     kept = {r.doc_id: r.kept for r in judge_quality(documents, labels).collect()}
     assert sum(not kept[i] for i in range(300, 600)) <= MAX_RISK * 300
     assert not any(kept[i] for i in range(600, 650))
