@@ -209,7 +209,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
     )
-    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
+    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
     numbered = (
         dealt.withColumn("number", F.row_number().over(within) - 1)
         .join(starts, ["length", "part"])

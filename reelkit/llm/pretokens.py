@@ -27,7 +27,7 @@ _LAST = 0x17F
 # UTF-8 bytes of the characters up to _LAST, but for most control characters.
 _PLAIN = bytes([9, 10, 13, *range(0x20, 0x7F), *range(0x80, 0xC6)])
 # Entries a worker holds before it starts a cache anew.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 300_000
 
 
 def _char_class(major: str) -> str:
@@ -74,7 +74,6 @@ class PieceEncoder:
         self.known = known or {}
         self.lengths: dict[str, int] = {}
         self.ids: dict[str, bytes] = {}
-        self.pre_token_ids: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str] | None:
         """Stretches that can be encoded apart, or None if the library must see the whole text.
@@ -108,8 +107,9 @@ class PieceEncoder:
         if pieces is None:
             return len(self._library(text)) // 4
         known, lengths = self.known, self.lengths
-        if len(lengths) > CACHE_ENTRIES:
+        if len(lengths) + len(self.ids) > CACHE_ENTRIES:
             lengths.clear()
+            self.ids.clear()
         total = 0
         for piece in pieces:
             n = known.get(piece)
@@ -121,16 +121,18 @@ class PieceEncoder:
         return total
 
     def _piece(self, piece: str) -> bytes:
-        cache, out = self.pre_token_ids, []
-        if len(cache) > CACHE_ENTRIES:
-            cache.clear()
-        for token in self.pattern.findall(piece):
-            ids = cache.get(token)
-            if ids is None:
-                shown = token.encode().decode("latin-1").translate(self.letters)
-                ids = cache[token] = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(shown)])
-            out.append(ids)
-        return b"".join(out)
+        """Ids of a piece.  Pre-tokens of a mixed piece are pieces themselves and share their cache."""
+        tokens = self.pattern.findall(piece)
+        if len(tokens) == 1:
+            return self._pre_token(tokens[0])
+        for token in tokens:
+            if token not in self.ids:
+                self.ids[token] = self._pre_token(token)
+        return b"".join([self.ids[t] for t in tokens])
+
+    def _pre_token(self, token: str) -> bytes:
+        shown = token.encode().decode("latin-1").translate(self.letters)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(shown)])
 
     def _library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -138,7 +138,11 @@ def split_words(texts: pa.Array, rule: WordRule) -> Words:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a slice's texts hold about SLICE_BYTES, or one long text."""
+    """Cut batches so that a slice's texts hold about SLICE_BYTES, or one long text.
+
+    Freed Arrow memory goes back to the system after the last batch, since the
+    worker process lives on and shares its machine with the JVM.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(sizes)
@@ -148,6 +152,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             end = max(at + 1, int(np.searchsorted(total, base + SLICE_BYTES, side="right")))
             yield batch.slice(at, end - at)
             at = end
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
