@@ -8,7 +8,7 @@ match.  Everything runs as JVM regular expressions inside generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Access-log line layout: ip, ident, user, [time], "request", status, bytes, "referer", "agent".
@@ -16,8 +16,6 @@ LOG_PATTERN = (
     r'^([0-9.]+) (\S+) (\S+) \[([A-Za-z0-9:/]+\s[+-][0-9]{4})\] "(.+?)" '
     r'([0-9]{3}) ([0-9-]+) "([^"]+)" "([^"]+)"'
 )
-GROUPS = {"ip": 1, "ident": 2, "user": 3, "time": 4, "request": 5, "status": 6, "bytes": 7,
-          "referer": 8, "agent": 9}
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
@@ -29,9 +27,20 @@ def parses(line: Column | str) -> Column:
     return F.coalesce(_line(line).rlike(LOG_PATTERN), F.lit(False))
 
 
-def field(line: Column | str, name: str) -> Column:
-    """One captured field of a parsing line (empty string when it does not parse)."""
-    return F.regexp_extract(_line(line), LOG_PATTERN, GROUPS[name])
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``parsed`` and the fields of each ``line``, all captured by one match.
+
+    Adds ``ip``, ``user``, ``status``, ``bytes``, ``request``, ``time``,
+    ``referer`` and ``agent`` as text; they mean nothing where ``parsed`` is
+    false.  The match is rewritten with line feeds after the fields that cannot
+    hold one, and double quotes between the other three, which hold none.
+    """
+    rewritten = F.regexp_replace("line", LOG_PATTERN + "(?s:.*)", '$1\n$3\n$6\n$7\n$5\n$4"$8"$9')
+    parts = lines.withColumns({"parsed": parses("line"), "_plain": F.split(rewritten, "\n", 6)})
+    parts = parts.withColumn("_quoted", F.split(F.get("_plain", F.lit(5)), '"'))
+    plain = {name: F.get("_plain", F.lit(i)) for i, name in enumerate(["ip", "user", "status", "bytes", "request"])}
+    quoted = {name: F.get("_quoted", F.lit(i)) for i, name in enumerate(["time", "referer", "agent"])}
+    return parts.withColumns(plain | quoted).drop("_plain", "_quoted")
 
 
 def request_time(time_text: Column) -> Column:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reelkit.functions import weblog as W
 from reelkit.functions.weblog import LOG_PATTERN
 from reelkit.plans import activity as A
 from tests.oracle import assert_same, duck
@@ -98,3 +99,13 @@ def test_visit_patterns_brute_force(spark, sf0001):
                 want[pat] = f
     got = {tuple(r["pattern"]): r["freq"] for r in A.visit_event_patterns(spark, sf0001).collect()}
     assert got == want
+
+
+def test_log_fields_with_quotes_and_line_feeds(spark):
+    # Log lines made up for this test.
+    odd = '1.2.3.4 - a"b [01/Jun/2024:00:00:01\n+0000] "GET /x "y" HTTP/1.1" 200 - "a\nb" "c\nd" rest\nof it'
+    row = W.with_fields(spark.createDataFrame([(odd,), ("junk",), (None,)], "line string")).collect()
+    assert [r["parsed"] for r in row] == [True, False, False]
+    want = re.match(LOG_PATTERN, odd)
+    names = ["ip", "user", "time", "request", "status", "bytes", "referer", "agent"]
+    assert [row[0][n] for n in names] == list(want.group(1, 3, 4, 5, 6, 7, 8, 9))
