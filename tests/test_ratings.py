@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,7 +99,32 @@ def test_chi_square_and_features(spark, sf001):
     assert all(len(r["genre_vector"]) == 19 for r in f.collect())
 
 
-def test_popularity_metrics_bounds(spark, sf001):
-    r = R.popularity_ranking_metrics(spark, sf001).collect()[0]
-    for c in ["precision_at_10", "recall_at_10", "map_at_10", "ndcg_at_10"]:
-        assert 0 <= r[c] <= 1
+def test_popularity_metrics_equal_a_plain_count(spark, sf001):
+    rows = duck(sf001, R._CURRENT_CTE + "SELECT user_id, movie_id, rating, epoch_us(ts) FROM cur").rows
+    cutoff = 1_704_067_200_000_000  # 2024-01-01 UTC
+    seen, relevant, count = {}, {}, Counter()
+    for user, film, rating, ts in rows:
+        if ts < cutoff:
+            seen.setdefault(user, set()).add(film)
+            count[film] += 1
+        elif rating >= 4:
+            relevant.setdefault(user, set()).add(film)
+    popular = sorted(count, key=lambda film: (-count[film], film))
+    discount = lambda i: 1 / math.log2(i + 1)
+    figures = []
+    for user in seen.keys() & relevant.keys():
+        wanted = relevant[user]
+        shown = [film for film in popular if film not in seen[user]][:10]
+        hits = [i for i, film in enumerate(shown, 1) if film in wanted]
+        best = min(len(wanted), 10)
+        figures.append((
+            len(hits) / 10,
+            len(hits) / len(wanted),
+            sum(n / i for n, i in enumerate(hits, 1)) / best,
+            sum(map(discount, hits)) / sum(map(discount, range(1, best + 1))),
+        ))
+    got = R.popularity_ranking_metrics(spark, sf001).first()
+    assert got["members"] == len(figures) > 0
+    want = [sum(column) / len(figures) for column in zip(*figures)]
+    names = ["precision_at_10", "recall_at_10", "map_at_10", "ndcg_at_10"]
+    assert [got[n] for n in names] == pytest.approx(want, abs=1e-9)
