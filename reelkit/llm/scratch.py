@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from reelkit.session import run_folder
 
@@ -26,10 +27,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def join_small(big: DataFrame, side: DataFrame, on: str, how: str, array: str | None = None) -> DataFrame:
     """Join ``big`` with a stored table, copied to all executors only if small.
 
-    ``side`` is measured first (cheap for a stored table): 16 bytes a row, and
-    8 for each element of its ``array`` column.  Up to BROADCAST_BYTES it is
-    broadcast, so ``big`` stays where it is; above that both are shuffled.
+    ``side`` is measured first (cheap for a stored table): 16 bytes a row, 8 for
+    each element of its ``array`` column, and the text of string elements.  Up
+    to BROADCAST_BYTES it is broadcast, so ``big`` stays where it is; above that
+    both are shuffled.
     """
     size = F.lit(16) + (8 * F.size(array) if array else 0)
+    if array and side.schema[array].dataType.elementType == StringType():
+        size = size + F.octet_length(F.array_join(array, ""))
     small = (side.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
     return big.join(F.broadcast(side) if small else side.hint("merge"), on, how)

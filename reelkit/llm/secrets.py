@@ -126,19 +126,32 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None, least:
 
 
 def redact(documents: DataFrame, secrets: DataFrame) -> DataFrame:
-    """``documents`` with every found secret in ``text`` replaced; ``n_chars`` follows."""
+    """``documents`` with every found secret in ``text`` replaced; ``n_chars`` follows.
+
+    Longer secrets are replaced first, so that none is left in part because
+    another one lies within it.
+    """
+    by_length = F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False)
     values = stored(
-        secrets.where("is_secret AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_set("value").alias("_secrets")),
+        secrets.where("is_secret AND doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.transform(by_length, lambda s: s["value"]).alias("secrets")),
         "secret_values",
     )
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
-    joined = join_small(documents, values, "doc_id", "left", array="_secrets")
-    out = joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
+    rows = documents.select("doc_id", F.struct("*").alias("document"))
+    joined = join_small(rows, values, "doc_id", "left", array="secrets")
+    clean = F.aggregate("secrets", F.col("document.text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
+    changed = {"text": clean}
     if "n_chars" in documents.columns:
-        kind = documents.schema["n_chars"].dataType
-        changed = F.length("text").cast(kind)
-        out = out.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(changed))
-    return out.select(*documents.columns)
+        changed["n_chars"] = F.length(clean).cast(documents.schema["n_chars"].dataType)
+    return joined.select(
+        *[
+            F.when(F.col("secrets").isNotNull(), changed[c]).otherwise(F.col(f"document.{c}")).alias(c)
+            if c in changed
+            else F.col(f"document.`{c}`").alias(c)
+            for c in documents.columns
+        ]
+    )
 
 
 def scan_documents(spark, data_dir: str) -> DataFrame:
