@@ -10,6 +10,10 @@ from reelkit.session import run_folder
 
 # Largest side that is copied to every executor; larger ones are shuffled.
 BROADCAST_BYTES = 32 << 20
+# Rows travel between the JVM and Python in batches of at most this many bytes.
+# Both sides hold a few batches per task, so long texts must not add up.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -20,7 +24,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    usual = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, usual)
     return spark.read.schema(df.schema).parquet(path)
 
 
