@@ -49,33 +49,36 @@ RULES = (
 )
 
 
-def _normal(sentence):
-    """Lower case, with every stretch of other signs as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+# A sentence starts after a stop, or on a line that follows an empty one or opens
+# with a capital; comment marks before it do not count.
+_START = r"[.!?;:|][^\p{L}\p{N}\s]{0,3}\s|\n(?=[^\p{L}\p{N}\n]*+[\p{Lu}\n])"
+_GAP = r"[ \n|]+"
 
 
-def _openings(sentences: dict[str, str]) -> str:
-    return "|".join(sorted({r"\s+".join(s.split()[:2]) for s in sentences.values()}))
+def _normal(text):
+    """Lower case, other signs as one space; ``|`` stands where a sentence may start."""
+    marked = F.regexp_replace(F.concat(F.lit("|"), text), _START, "|")
+    return F.lower(F.regexp_replace(marked, r"[^\p{L}\p{N}\n|]+", " "))
+
+
+def _words(text):
+    return F.trim(F.regexp_replace(text, _GAP, " "))
 
 
 def find_licenses(documents: DataFrame, sentences: dict[str, str] = SENTENCES, rules=RULES) -> DataFrame:
     """``doc_id``, ``sentences`` (known identifiers in text order) and ``licenses``.
 
     One row per document row.  ``licenses`` holds each recognised name once,
-    sorted.  A sentence may run over line breaks; a line that begins like a
-    known sentence also begins one.  Null and empty texts have no licences.
+    sorted.  A sentence may run over line breaks and comment marks, and ends at
+    a stop or with its line.  Null and empty texts have no licences.
     """
     spark = documents.sparkSession
-    known = spark.range(1).select(*[_normal(F.lit(s)).alias(k) for k, s in sentences.items()]).first().asDict()
-    shortest, longest = min(map(len, known.values())), max(map(len, known.values()))
-    # Sentences end at a full stop or the like, at an empty line, or before a known opening.
-    end = rf"(?<=[.!?])\s+|\n\s*\n|\n(?=\s*(?:{_openings(sentences)}))"
-    opening = F.col("text").rlike(rf"(?i)(?:{_openings(sentences)})")
-    parts = F.when(opening, F.split("text", end)).otherwise(F.array().cast("array<string>"))
-    # Punctuation adds to a sentence's length, so only its least length is certain.
-    likely = F.filter(parts, lambda s: F.length(s).between(shortest, 4 * longest))
+    known = spark.range(1).select(*[_words(_normal(F.lit(s))).alias(k) for k, s in sentences.items()]).first().asDict()
+    # Longer sentences first, so that they are preferred where several fit.
+    listed = "|".join(s.replace(" ", _GAP) for s in sorted(known.values(), key=len, reverse=True))
+    pattern = rf"\|[ \n|]*({listed})(?= ?(?:[\n|]|$))"
     lookup = F.create_map(*[F.lit(x) for k, s in known.items() for x in (s, k)])
-    found = F.array_compact(F.transform(likely, lambda s: F.try_element_at(lookup, _normal(s))))
+    found = F.transform(F.regexp_extract_all(_normal(F.col("text")), F.lit(pattern), F.lit(1)), lambda s: F.try_element_at(lookup, _words(s)))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     named = [F.when(F.contains(sequence, F.lit(f" {' '.join(ids)} ")), F.lit(name)) for name, ids in rules]
     return (

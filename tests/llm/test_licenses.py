@@ -4,7 +4,37 @@ import pytest
 
 from reelkit.llm.licenses import RULES, SENTENCES, find_licenses
 
+# The file headers as their publishers give them.
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+BSD_HEADER = """Copyright (c) 2020, The Authors
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice,
+   this list of conditions and the following disclaimer."""
+
+
+def commented(header, mark):
+    return "".join(f"{mark} {line}".rstrip() + "\n" for line in header.split("\n"))
+
+
 CASES = [
+    (APACHE_HEADER, ["Apache-2.0"]),
+    (APACHE_HEADER.replace("\n", " "), ["Apache-2.0"]),
+    (commented("Copyright 2020 The Authors\n" + APACHE_HEADER, "#"), ["Apache-2.0"]),
+    ("/*\n" + commented(BSD_HEADER, " *") + " */\nint x;", ["BSD"]),
+    (BSD_HEADER.replace("\n", "\r\n"), ["BSD"]),
+    ("// Copyright 2020 The Authors\n// Released under the MIT License\nint x;", ["MIT"]),
+    ("We never said it is\nreleased under the MIT License.", []),
     ("Some text.\nReleased under the MIT License.", ["MIT"]),
     ("released  under the\nmit license", ["MIT"]),
     ("No full stop before\nLicensed under CC BY-NC 4.0. More text.", ["CC-BY-NC-4.0"]),
