@@ -1,7 +1,7 @@
 """Finds secrets in text, with a random forest that removes false positives.
 
-Every long word is a candidate.  Most are ordinary: compound words, addresses,
-file names.  The forest tells them from keys and passwords by length, character
+Every long word is a candidate, and so is every value assigned to a credential
+name, however short.  Most are ordinary: compound words, addresses, file names.  The forest tells them from keys and passwords by length, character
 transitions, how much of the value ordinary words explain, the document's path,
 and the words beside it.
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelkit.llm.scratch import join_small, stored
 
+# Words of this length are candidates wherever they stand.
 LEAST_LENGTH = 16
 # The forest is fitted on about this many labelled findings of each class at most.
 TRAINING_ROWS = 20_000
@@ -28,6 +29,13 @@ DICTIONARY_WORDS = 200
 REDACTED = "[redacted]"
 
 _CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api_?-?key|access_?key|private_?key|credential|bearer|auth)"
+# A name that ends in or goes on from a credential word (not "author" or "tokens"), up to its "=" or ":".
+_ASSIGNED = (
+    r"(?i:token|secrets?|passw(?:or)?ds?|passphrase|pwd|api_?-?key|access_?key|private_?key|credentials?|bearer|auth)"
+    r"(?![a-z])[\w.-]{0,40}+[^\w\s=:]{0,5}+\s?[=:]+>?"
+)
+# A value ends at a quote, a separator or the next parameter of an address.
+_VALUE = r"""([^\s"'`;,<>&]*+(?:&(?!\w{1,40}=)[^\s"'`;,<>&]*+){0,20})"""
 _PLACEHOLDER = r"(?i)(example|sample|dummy|placeholder|changeme|your[_-]|xxxx|<.*>)"
 _SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
 FEATURES = [
@@ -37,25 +45,36 @@ FEATURES = [
 
 
 def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
-    """Long words of each text with their position, neighbours and document path."""
+    """Long words and assigned credentials with their position, neighbours and document path."""
     words = F.split("text", r"[\x09-\x0D ]+")
-    long_words = F.array_compact(
-        F.transform("words", lambda w, i: F.when(F.length(w) >= LEAST_LENGTH, F.struct(i.alias("position"), w.alias("word"))))
-    )
+    numbered = lambda w, i: F.struct(i.alias("position"), w.alias("word"))
+    long_words = F.array_compact(F.transform("words", lambda w, i: F.when(F.length(w) >= LEAST_LENGTH, numbered(w, i))))
     near = lambda offset: F.coalesce(F.get("words", F.col("position") + offset), F.lit(""))
+    ahead = F.concat_ws(" ", near(-2), near(-1))
+    # Credentials assigned inside the word, or by the words before it.
+    inside = F.regexp_extract_all("word", F.lit(rf"""{_ASSIGNED}["'`]*{_VALUE}"""), F.lit(1))
+    whole = F.when(ahead.rlike(rf"{_ASSIGNED}[^\w\s]*$"), F.array(F.regexp_extract("word", rf"""^["'`(\[{{<]*{_VALUE}""", 1)))
+    stated = F.transform(F.concat(inside, F.coalesce(whole, F.array().cast("array<string>"))), lambda v: F.regexp_replace(v, r"[.)\]}]+$", ""))
+    # The long value: what follows an assignment inside the word, without quotes and marks around it.
+    long_value = F.regexp_extract("word", r"""^(?:[\w.-]+[=:])?[^\w+/]*([\w+/][\S]*?[\w+/=]*)[^\w+/=]*$""", 1)
+    values = F.concat("stated", F.filter(F.array(long_value), lambda v: F.length(v) >= LEAST_LENGTH))
     return (
-        documents.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), words.alias("words"))
-        .withColumn("found", long_words)
+        documents.select(
+            "doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), words.alias("words"),
+            F.col("text").rlike(_ASSIGNED).alias("assigns"),
+        )
+        # Only texts that assign a credential are searched word by word.
+        .withColumn("found", F.when(F.col("assigns"), F.transform("words", numbered)).otherwise(long_words))
         .where(F.size("found") > 0)
         .select("doc_id", "path", "words", F.inline("found"))
+        .where((F.length("word") >= LEAST_LENGTH) | F.concat_ws(" ", ahead, "word").rlike(_ASSIGNED))
         .select(
-            "doc_id", "path", "position", "word",
-            # The value: what follows an assignment inside the word, without quotes and marks around it.
-            F.regexp_extract("word", r"""^(?:[\w.-]+[=:])?[^\w+/]*([\w+/][\S]*?[\w+/=]*)[^\w+/=]*$""", 1).alias("value"),
-            F.concat_ws(" ", near(-2), near(-1), F.regexp_extract("word", r"^[\w.-]+[=:](?=.)", 0)).alias("before"),
+            "doc_id", "path", "position", "word", F.filter(stated, lambda v: v.rlike(r"[\p{L}\p{N}]")).alias("stated"),
+            F.concat_ws(" ", ahead, F.regexp_extract("word", r"^[\w.-]+[=:](?=.)", 0)).alias("before"),
             near(1).alias("after"),
         )
-        .where(F.length("value") >= LEAST_LENGTH)
+        .select("*", F.explode(F.array_distinct(values)).alias("value"))
+        .withColumn("stated", F.array_contains("stated", F.col("value")))
     )
 
 
@@ -74,18 +93,18 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         (F.regexp_count(value, F.lit("[0-9]")) / n).alias("digit_share"),
         (1 - F.length(F.regexp_replace(F.lower(value), listed, "")) / n).alias("dictionary_share"),
         flag(F.col("path").rlike(_SAMPLE_PATH)).alias("sample_path"),
-        flag(F.concat_ws(" ", "before", "after").rlike(_CREDENTIAL)).alias("credential_beside"),
-        flag(F.col("before").rlike(r"[=:]\s*$")).alias("assigned"),
+        flag(F.col("stated") | F.concat_ws(" ", "before", "after").rlike(_CREDENTIAL)).alias("credential_beside"),
+        flag(F.col("stated") | F.col("before").rlike(r"[=:]\s*$")).alias("assigned"),
         flag(F.col("word").rlike(r"""["'`]""")).alias("quoted"),
         flag(F.concat_ws(" ", "before", "value").rlike(_PLACEHOLDER)).alias("placeholder"),
     )
 
 
 def plain_cases():
-    """1 for values assigned to a credential name, 0 for ordinary words, else null."""
+    """1 for values assigned to a credential name, 0 for ordinary words and values of up to 3 signs, else null."""
     random_looking = (F.col("digit_share") >= 0.1) & (F.col("class_changes") >= 0.2)
     stated = (F.col("credential_beside") == 1) & (F.col("assigned") == 1) & (F.col("placeholder") == 0)
-    return F.when(stated & random_looking, 1.0).when((F.col("digit_share") == 0) | F.col("value").contains("@"), 0.0)
+    return F.when(F.col("length") <= 3, 0.0).when(stated & random_looking, 1.0).when((F.col("digit_share") == 0) | F.col("value").contains("@"), 0.0)
 
 
 def find_secrets(documents: DataFrame, findings: DataFrame | None = None, least: float = 0.5) -> DataFrame:
@@ -129,7 +148,8 @@ def redact(documents: DataFrame, secrets: DataFrame) -> DataFrame:
     """``documents`` with every found secret in ``text`` replaced; ``n_chars`` follows.
 
     Longer secrets are replaced first, so that none is left in part because
-    another one lies within it.
+    another one lies within it.  Short ones are replaced only where they stand
+    alone, not inside other words.
     """
     by_length = F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False)
     values = stored(
@@ -140,7 +160,12 @@ def redact(documents: DataFrame, secrets: DataFrame) -> DataFrame:
     )
     rows = documents.select("doc_id", F.struct("*").alias("document"))
     joined = join_small(rows, values, "doc_id", "left", array="secrets")
-    clean = F.aggregate("secrets", F.col("document.text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
+    literal = lambda value: F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    alone = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal(value), F.lit(r"(?![\p{L}\p{N}])"))
+    without = lambda text, value: F.when(F.length(value) >= LEAST_LENGTH, F.replace(text, value, F.lit(REDACTED))).otherwise(
+        F.regexp_replace(text, alone(value), F.lit(REDACTED))
+    )
+    clean = F.aggregate("secrets", F.col("document.text"), without)
     changed = {"text": clean}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.length(clean).cast(documents.schema["n_chars"].dataType)
