@@ -43,12 +43,75 @@ RULES = (
     ("CC-BY-NC-ND-4.0", ("cc-by-nc-nd",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("GPL-3.0", ("gpl-line",)),
-    ("GPL-3.0", ("gpl-free", "gpl-hope")),
+    ("GPL-3.0", ("gpl-free",)),
     ("MIT", ("mit-line",)),
     ("MIT", ("mit-grant", "mit-notice")),
 )
 
 
+# Published notices that state a licence in one sentence.
+_GRANTS = (
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License").'),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/."),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."),
+    ("CC0-1.0", "You should have received a copy of the CC0 Public Domain Dedication along with this software."),
+    ("CC0-1.0", "This work is marked with CC0 1.0 Universal."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions."),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("MIT", "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file."),
+)
+_GNU = (
+    ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2.1"),
+    ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3"),
+)
+_CC = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _notices():
+    """Licence name and wording of every common notice, one sentence each."""
+    yield from _GRANTS
+    terms = [
+        ("MIT", "the MIT License"), ("BSD", "the BSD License"), ("ISC", "the ISC License"), ("CC0-1.0", "CC0 1.0 Universal"),
+        ("Apache-2.0", "the Apache License, Version 2.0"), ("Apache-2.0", "the Apache License 2.0"),
+        ("MPL-2.0", "the Mozilla Public License, version 2.0"), ("MPL-2.0", "the Mozilla Public License 2.0"),
+    ]
+    for short, kind, version in _GNU:
+        name = f"{short}-{version if '.' in version else version + '.0'}"
+        terms += [(name, f"the GNU {kind} Public License, version {version}"), (name, f"the GNU {kind} Public License v{name.split('-')[1]}")]
+        by = "as published by the Free Software Foundation"
+        # The second opening follows "... is free software:" after any program's name.
+        for opening in ("This program is free software: you", "You", "This library is free software; you"):
+            grant = f"{opening} can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+            yield name, f"{grant} {by}, either version {version} of the License, or (at your option) any later version."
+            yield name, f"{grant} {by}, version {version} of the License."
+            yield name, f"{grant} version {version} {by}."
+    for short, long in _CC.items():
+        for version, port in _CC_VERSIONS.items():
+            # Versions before 4.0 write "NoDerivs".
+            full = f"Creative Commons {long if version == '4.0' else long.replace('NoDerivatives', 'NoDerivs')} {version} {port}"
+            terms += [(f"CC-{short}-{version}", t) for t in (f"CC {short} {version}", full, f"a {full} License", f"the {full} License")]
+    for opening in ("Licensed", "Released", "This work is licensed", "This project is licensed", "This software is licensed"):
+        yield from ((name, f"{opening} under {term}.") for name, term in terms)
+
+
+_listed = set(SENTENCES.values())
+for _name, _wording in _notices():
+    if _wording not in _listed:
+        _listed.add(_wording)
+        SENTENCES[f"{_name.lower()}-{len(SENTENCES)}"] = _wording
+        RULES += ((_name, (next(reversed(SENTENCES)),)),)
+
 # A sentence starts after a stop, or on a line that follows an empty one or opens
 # with a capital; comment marks before it do not count.
 _START = r"[.!?;:|][^\p{L}\p{N}\s]{0,3}\s|\n(?=[^\p{L}\p{N}\n]*+[\p{Lu}\n])"
@@ -81,10 +144,11 @@ def find_licenses(documents: DataFrame, sentences: dict[str, str] = SENTENCES, r
     found = F.transform(F.regexp_extract_all(_normal(F.col("text")), F.lit(pattern), F.lit(1)), lambda s: F.try_element_at(lookup, _words(s)))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     named = [F.when(F.contains(sequence, F.lit(f" {' '.join(ids)} ")), F.lit(name)) for name, ids in rules]
+    licenses = F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))))
     return (
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .select("doc_id", found.alias("sentences"))
-        .select("doc_id", "sentences", F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))).alias("licenses"))
+        .select("doc_id", "sentences", F.coalesce(licenses, F.array().cast("array<string>")).alias("licenses"))
     )
 
 

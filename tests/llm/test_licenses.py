@@ -1,7 +1,5 @@
 """Licence notices in whole texts."""
 
-import pytest
-
 from reelkit.llm.licenses import RULES, SENTENCES, find_licenses
 
 # The file headers as their publishers give them.
@@ -27,7 +25,21 @@ def commented(header, mark):
     return "".join(f"{mark} {line}".rstrip() + "\n" for line in header.split("\n"))
 
 
+GPL_2_HEADER = """Films is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
 CASES = [
+    (commented(GPL_2_HEADER, " *"), ["GPL-2.0"]),
+    (GPL_2_HEADER.replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1"), ["LGPL-2.1"]),
+    (GPL_2_HEADER.replace("GNU General", "GNU Affero General").replace("version 2", "version 3"), ["AGPL-3.0"]),
+    (commented(MPL_HEADER, "//"), ["MPL-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 3.0\nUnported License. More.", ["CC-BY-SA-3.0"]),
     (APACHE_HEADER, ["Apache-2.0"]),
     (APACHE_HEADER.replace("\n", " "), ["Apache-2.0"]),
     (commented("Copyright 2020 The Authors\n" + APACHE_HEADER, "#"), ["Apache-2.0"]),
@@ -54,7 +66,7 @@ def test_notices(spark):
     assert find_licenses(documents.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("name,ids", RULES)
-def test_every_rule_finds_its_own_sentences(spark, name, ids):
-    documents = spark.createDataFrame([(1, "Before. " + " ".join(SENTENCES[i] for i in ids) + " After.")], "doc_id long, text string")
-    assert name in find_licenses(documents).first().licenses
+def test_every_rule_finds_its_own_sentences(spark):
+    texts = [(i, "Before. " + " ".join(SENTENCES[s] for s in ids) + " After.") for i, (_, ids) in enumerate(RULES)]
+    found = {r.doc_id: r.licenses for r in find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(RULES)}
