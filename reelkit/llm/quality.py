@@ -151,7 +151,7 @@ def safe_cutoffs(
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good, 0: bad).  Of the proven
     cutoffs the loosest that catches the most bad documents is taken, and none
-    if all catch too few.  Documents that fail the base rules are left out.
+    if all catch bad documents no more often than good ones.  Documents that fail the base rules are left out.
     Only counts per stratum and cutoff reach the driver.
     """
     judged = stored(labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")), "labels")
@@ -165,13 +165,13 @@ def safe_cutoffs(
         counts = left.groupBy("stratum").agg(*totals, *above).collect()
         error = (1 - confidence) / max(1, len(counts) * len(MEASURES))
         for row in counts:
-            # It must catch bad documents more often than it may cost good ones.
-            caught = risk * row["bad"]
+            caught = 0
             for i in reversed(range(len(CUTOFFS))):
                 rejected = row[f"{i}:1"]
                 if rejected > risk * row["good"] or rejection_bound(rejected, row["good"], error) > risk:
                     break
-                if row[f"{i}:0"] > caught:
+                # It must catch a larger share of the bad documents than it rejects of the good ones.
+                if row[f"{i}:0"] > caught and row[f"{i}:0"] * row["good"] > rejected * row["bad"]:
                     caught = row[f"{i}:0"]
                     chosen[row["stratum"], m] = CUTOFFS[i]
         left = left.where(~exceeds({k: c for k, c in chosen.items() if k[1] == m}))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from reelkit.llm.quality import MAX_RISK, judge_quality, rejection_bound, text_measures
+from reelkit.llm.quality import MAX_RISK, judge_quality, rejection_bound, safe_cutoffs, text_measures
 from tests.llm.corpus import SCHEMA, odd_texts, prose, rows
 
 
@@ -57,3 +57,13 @@ def test_without_labels_only_base_rules_apply(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert [r.kept for r in judge_quality(documents, labels).collect()] == [False, False]
     assert judge_quality(documents.limit(0), labels).collect() == []
+
+
+def test_rare_junk_is_caught_where_no_good_document_is_lost(spark):
+    """One bad document in a hundred exceeds a cutoff that no good one does."""
+    measures = spark.range(1100).selectExpr(
+        "id AS doc_id", "'en' AS stratum", "100L AS n_words", "0L AS n_repeat_words",
+        "IF(id = 0, 2.0D, 0.0D) AS marks_per_word", "0.0D AS repeated_share", "0.0D AS duplicate_line_share",
+    )
+    labels = spark.range(1100).selectExpr("id AS doc_id", "IF(id < 100, 0, 1) AS quality")
+    assert safe_cutoffs(measures, labels) == {("en", "marks_per_word"): 1.5}
