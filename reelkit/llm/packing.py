@@ -2,11 +2,11 @@
 
 Only the histogram of piece lengths decides how to pack, so the packing problem
 is the same size for any corpus.  A pattern is a set of lengths that fits one
-sequence; a linear program asks how often to use each pattern so that every
-piece has a place.  It is solved by multiplicative weights: each length has a
-price, a knapsack dynamic program finds the most valuable pattern at these
-prices, and lengths that get served become cheaper.  Pattern counts are rounded
-down, and the few pieces left over are placed by best fit.
+sequence.  Patterns are filled greedily: each length has a price, a knapsack
+dynamic program finds the most valuable patterns at these prices, each is used
+as often as the remaining pieces allow, and lengths that get served become
+cheaper.  The pieces left over after a fixed number of rounds are placed by
+best fit.
 
 Spark then numbers the pieces within each length and looks up each number's
 place among the patterns.
@@ -29,7 +29,7 @@ from reelkit.llm.token_counts import tokenizer_file
 from reelkit.llm.words import slices
 
 CAPACITY = 4096
-# Rounds of the linear program, patterns priced in each, and how far prices may
+# Rounds of the greedy fill, patterns priced in each, and how far prices may
 # move from a length's plain share of a sequence.
 ROUNDS = 24
 PRICED_TOGETHER = 32
@@ -70,7 +70,7 @@ def best_patterns(lengths: np.ndarray, values: np.ndarray, capacity: int) -> lis
 
 
 def fractional_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int, rounds: int) -> list[tuple[dict, float]]:
-    """Patterns and how often to use each, by multiplicative weights.
+    """Patterns and how often to use each, by a greedy fill at changing prices.
 
     A length's weight starts at its share of a sequence and shrinks by a
     factor for every part of its demand that gets served, so patterns turn to
