@@ -2,7 +2,7 @@
 
 A document is the set of its distinct word shingles.  For each of 256 hash
 functions only the low byte of the set's minimum is kept, so a signature is
-256 bytes.  Groups of six such bytes are band keys; documents that share a
+256 bytes.  Groups of a few such bytes are band keys; documents that share a
 band key are candidates, and the count of equal bytes, corrected for chance
 collisions, estimates their Jaccard similarity.  Every link is then confirmed
 on the full shingle sets.
@@ -12,17 +12,21 @@ Groups of copies never turn into all their pairs:
 * documents with equal sets are one vertex;
 * in each band bucket only a spanning forest of the likeliest links is sent
   to be confirmed, which joins most of a group;
-* what remains are pairs across the parts found so far, and only those whose
-  estimate leaves a link possible are confirmed one by one.
+* what remains are pairs across the parts found so far.  Documents whose
+  estimate leaves such a link possible meet again with their full sets, and the
+  task that holds them joins parts as it confirms links.  So fewer links than
+  documents leave a bucket.
 
 A bucket of more than ``BLOCK`` documents is dealt into blocks.  In the second
-pass the documents outside the bucket's largest part visit every block, so
-each possible cross pair meets once.
+pass the documents outside the bucket's largest part are dealt into blocks of
+their own, and each pair of blocks is one task, so each possible cross pair
+meets once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +38,31 @@ from reelkit.llm.words import WordRule, mix, signed, slices, split_words
 from reelkit.operators.graph import connected_components
 
 HASHES = 256
-BAND_ROWS = 6
-BANDS = 32
 BLOCK = 1024
+# Shingles that the documents of a block hold together.
+BLOCK_SHINGLES = 4 << 20
+# Accepted chance of missing a link of exactly the stated similarity.
+MISSED = 3e-7
 
 _RULE = WordRule(fold_case=True)
 _multipliers = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _addends = mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)).astype(np.uint32)
 
 
+def band_layout(percent: int) -> tuple[int, int]:
+    """Bytes per band and number of bands that find a pair of this similarity.
+
+    The longest bands are taken whose number still fits into a signature and
+    leaves at most a chance of MISSED that none agrees.
+    """
+    share = percent / 100
+    for rows in range(8, 0, -1):
+        bands = 1 if share == 1 else math.ceil(math.log(MISSED) / math.log1p(-(share**rows)))
+        if rows * bands <= HASHES:
+            return rows, bands
+    raise ValueError(f"a signature of {HASHES} bytes can't find pairs of {percent}%")
+
+
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes per text; a shorter text is one shingle."""
     words = split_words(texts, _RULE)
@@ -135,35 +155,81 @@ def _forest(ids: np.ndarray, sigs: np.ndarray, least: float) -> list[tuple[int,
     return links
 
 
-def _cross_pairs(ids, sigs, part, resident, visitor, band, least) -> Iterator[tuple[int, int]]:
-    """Possible links between different parts, each in the first band it shares."""
-    home = np.flatnonzero(resident)
-    raw = sigs.view(np.uint8).reshape(len(ids), HASHES)[:, : BANDS * BAND_ROWS].reshape(len(ids), BANDS, BAND_ROWS)
-    visitors = np.flatnonzero(visitor)
+def _cross_pairs(rows: pa.Table, least: float, band_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of possible links between different parts, each in the first band it shares."""
+    sigs, band = _signature_rows(rows), rows["band"][0].as_py()
+    part, resident, visitor = (rows[c].to_numpy() for c in ("part", "resident", "visitor"))
+    keys = sigs.view(np.uint8)[:, : band * band_rows].reshape(len(rows), band, band_rows)
+    home, visitors = np.flatnonzero(resident), np.flatnonzero(visitor)
     for at in range(0, len(visitors), 64):
         some = visitors[at : at + 64]
         near = estimated_similarity(_equal_counts(sigs[some], sigs[home]))
         a, b = np.nonzero((near >= least) & (part[some][:, None] != part[home][None, :]))
         a, b = some[a], home[b]
         if len(a) and band:
-            earlier = (raw[a, :band] == raw[b, :band]).all(axis=2).any(axis=1)
+            earlier = (keys[a] == keys[b]).all(axis=2).any(axis=1)
             a, b = a[~earlier], b[~earlier]
-        yield from zip(ids[a].tolist(), ids[b].tolist())
+        yield a, b
+
+
+def _signature_rows(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64).reshape(len(rows), HASHES // 8)
+
+
+def _link_batch(found: list[tuple[int, int]]) -> pa.Table:
+    pairs = np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1)
+    return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
+
+
+def _likeliest_links(least: float) -> Callable[[pa.Table], pa.Table]:
+    return lambda rows: _link_batch(_forest(rows["doc_id"].to_numpy(), _signature_rows(rows), least))
+
+
+def _open_documents(least: float, band_rows: int) -> Callable[[pa.Table], pa.Table]:
+    """Keeps the rows that may link to another part of their bucket."""
+
+    def kept(rows: pa.Table) -> pa.Table:
+        chosen = np.zeros(len(rows), bool)
+        for a, b in _cross_pairs(rows, least, band_rows):
+            chosen[a] = chosen[b] = True
+        return rows.filter(pa.array(chosen))
+
+    return kept
+
 
+def _joining_links(least: float, band_rows: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links that join two parts, confirmed on full sets; parts once joined need no other link."""
 
-def _bucket_links(least: float, cross: bool):
-    """Streams buckets sorted by key; holds one bucket block at a time."""
+    def links(rows: pa.Table) -> pa.Table:
+        ids, part = rows["doc_id"].to_numpy(), rows["part"].to_pylist()
+        lists = rows["shingles"].combine_chunks()
+        ends, hashes = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
+        joined: dict[int, int] = {}
 
-    def links(rows: pa.Table) -> pa.RecordBatch:
-        ids = rows["doc_id"].to_numpy()
-        sigs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64).reshape(len(ids), HASHES // 8)
-        if cross:
-            part, resident, visitor = (rows[c].to_numpy() for c in ("part", "resident", "visitor"))
-            found = list(_cross_pairs(ids, sigs, part, resident, visitor, rows["band"][0].as_py(), least))
-        else:
-            found = _forest(ids, sigs, least)
-        pairs = np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+        def top(p: int) -> int:
+            while p in joined:
+                p = joined[p]
+            return p
+
+        found = []
+        for pairs in _cross_pairs(rows, least, band_rows):
+            for a, b in zip(*(x.tolist() for x in pairs)):
+                of_a, of_b = top(part[a]), top(part[b])
+                if of_a == of_b:
+                    continue
+                one, other = hashes[ends[a] : ends[a + 1]], hashes[ends[b] : ends[b + 1]]
+                at = np.minimum(np.searchsorted(other, one), len(other) - 1)
+                both = int(np.count_nonzero(other[at] == one))
+                if 100 * both >= percent * (len(one) + len(other) - both):
+                    joined[max(of_a, of_b)] = min(of_a, of_b)
+                    found.append((ids[a], ids[b]))
+        return _link_batch(found)
+
+    return links
+
+
+def _per_bucket(work: Callable[[pa.Table], pa.Table]):
+    """Streams buckets sorted by key and block; holds one block at a time."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -173,14 +239,18 @@ def _bucket_links(least: float, cross: bool):
             key = np.stack([held["key"].to_numpy(), held["block"].to_numpy()])
             cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
             for a, b in zip([0, *cuts[:-1]], cuts):
-                yield links(held.slice(a, b - a))
+                yield from work(held.slice(a, b - a)).to_batches()
             held = held.slice(cuts[-1]) if len(cuts) else held
         if held is not None and len(held):
-            yield links(held)
+            yield from work(held).to_batches()
 
     return run
 
 
+def _by_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return rows.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(_per_bucket(work), schema)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets overlap enough: 100 * both >= percent * either."""
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
@@ -207,7 +277,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, shingle_words: int
     shingle.  Null, empty and blank texts have no shingles and link with
     nothing.  A row without an id is kept, unlinked.  Repeated rows of one id
     get the same component.  A link of exactly the stated similarity is missed
-    with a chance of about 3 in 10 million.
+    with a chance of at most 3 in 10 million.  The lower ``percent``, the more
+    documents become candidates.
     """
     docs = documents.select("doc_id", "text")
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -218,14 +289,25 @@ def near_duplicates(documents: DataFrame, percent: int = 85, shingle_words: int
         "signatures",
     )
     usable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    groups = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("vertex"))
-    vertices = stored(
-        usable.join(groups, ["set_a", "set_b"]).where("doc_id = vertex").select("doc_id", "signature"), "vertices"
+    # Equal sets have equal signatures, so any one stands for all copies.
+    groups = stored(
+        usable.groupBy("set_a", "set_b").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.any_value("signature").alias("signature"),
+            F.max("n_shingles").alias("n_shingles"),
+            F.count(F.lit(1)).alias("copies"),
+        ),
+        "vertices",
     )
+    vertices = groups.select("doc_id", "signature", "n_shingles")
+    band_rows, band_count = band_layout(percent)
     bands = vertices.select(
         "doc_id",
+        "n_shingles",
         F.posexplode(
-            F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * BAND_ROWS + 1, BAND_ROWS)) for i in range(BANDS)])
+            F.array(
+                *[F.xxhash64(F.lit(i), F.substring("signature", i * band_rows + 1, band_rows)) for i in range(band_count)]
+            )
         ).alias("band", "key"),
     )
     crowded = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -238,20 +320,19 @@ def near_duplicates(documents: DataFrame, percent: int = 85, shingle_words: int
         ),
         "shingle_sets",
     )
-    signatures = stored(join_small(vertices, ids, "doc_id", "left_semi").distinct(), "candidate_signatures")
+    signatures = stored(
+        join_small(vertices.select("doc_id", "signature"), ids, "doc_id", "left_semi").distinct(), "candidate_signatures"
+    )
     # An estimate strays from the truth by its standard error; five of them
     # below the threshold lose no true link in practice.
     share = percent / 100
     least = share - 5 * (share * (1 - share) / HASHES) ** 0.5
 
     own_block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)).cast("int")
-    first = (
-        members.withColumn("block", own_block)
-        .join(signatures, "doc_id")
-        .select("key", "block", "doc_id", "signature")
-        .repartition("key", "block")
-        .sortWithinPartitions("key", "block")
-        .mapInArrow(_bucket_links(least, cross=False), "a long, b long")
+    first = _by_bucket(
+        members.withColumn("block", own_block).join(signatures, "doc_id").select("key", "block", "doc_id", "signature"),
+        _likeliest_links(least),
+        "a long, b long",
     )
     links = stored(_confirmed(first, full, percent), "first_links")
     parts = stored(connected_components(ids.withColumnRenamed("doc_id", "id"), links), "parts").select(
@@ -259,27 +340,52 @@ def near_duplicates(documents: DataFrame, percent: int = 85, shingle_words: int
     )
 
     known = members.join(parts, "doc_id")
-    sizes = known.groupBy("key", "part").agg(F.count(F.lit(1)).alias("size"))
-    mixed = sizes.groupBy("key").agg(F.max_by("part", "size").alias("main"), F.count(F.lit(1)).alias("parts")).where(
-        "parts > 1"
+    sizes = known.groupBy("key", "part").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"))
+
+    def blocks(size, shingles):
+        return F.greatest(F.ceil(size / BLOCK), F.ceil(shingles / BLOCK_SHINGLES), F.lit(1)).cast("int")
+
+    mixed = (
+        sizes.groupBy("key")
+        .agg(
+            F.max_by("part", F.struct("size", "part")).alias("main"),
+            F.count(F.lit(1)).alias("parts"),
+            blocks(F.sum("size"), F.sum("shingles")).alias("homes"),
+            blocks(
+                F.sum("size") - F.max("size"), F.sum("shingles") - F.max_by("shingles", F.struct("size", "part"))
+            ).alias("trips"),
+        )
+        .where("parts > 1")
     )
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    visits = F.when(F.col("part") == F.col("main"), F.array("own")).otherwise(F.sequence(F.lit(0), blocks - 1))
-    second = (
+    # Block h * trips + t holds the residents of home h and the visitors of trip t.
+    placed = (
         known.join(mixed, "key")
-        .withColumn("own", own_block)
-        .withColumn("block", F.explode(visits))
+        .withColumn("home", F.pmod(F.xxhash64("doc_id"), "homes").cast("int"))
+        .withColumn("trip", F.when(F.col("part") != F.col("main"), F.pmod(F.xxhash64("doc_id", F.lit(1)), "trips").cast("int")))
+        .withColumn(
+            "block",
+            F.explode(
+                F.array_union(
+                    F.expr("transform(sequence(0, trips - 1), t -> home * trips + t)"),
+                    F.expr("if(trip IS NULL, array(), transform(sequence(0, homes - 1), h -> h * trips + trip))"),
+                )
+            ),
+        )
         .join(signatures, "doc_id")
         .select(
             "key", "block", "band", "doc_id", "part", "signature",
-            (F.col("own") == F.col("block")).alias("resident"),
-            (F.col("part") != F.col("main")).alias("visitor"),
+            F.expr("block div trips = home").alias("resident"),
+            F.expr("coalesce(block % trips = trip, false)").alias("visitor"),
         )
-        .repartition("key", "block")
-        .sortWithinPartitions("key", "block")
-        .mapInArrow(_bucket_links(least, cross=True), "a long, b long")
     )
-    more = stored(_confirmed(second, full, percent), "second_links")
+    columns = f"key long, block int, band int, doc_id {key}, part {key}, signature binary, resident boolean, visitor boolean"
+    undecided = stored(_by_bucket(placed, _open_documents(least, band_rows), columns), "undecided")
+    more = stored(
+        _by_bucket(undecided.join(full, "doc_id"), _joining_links(least, band_rows, percent), "a long, b long").select(
+            F.col("a").alias("src"), F.col("b").alias("dst")
+        ),
+        "second_links",
+    )
     joined = more.select(F.col("src").alias("doc_id"), "dst").join(parts, "doc_id").select(
         F.col("part").alias("src"), F.col("dst").alias("doc_id")
     ).join(parts, "doc_id").select("src", F.col("part").alias("dst"))
@@ -291,8 +397,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85, shingle_words: int
         "components",
     )
 
-    vertex_of = sets.join(groups, ["set_a", "set_b"], "left").withColumn(
-        "vertex", F.when(F.col("n_shingles") > 0, F.col("vertex"))
+    copied = stored(groups.where("copies > 1").select("set_a", "set_b", F.col("doc_id").alias("vertex")), "copied_sets")
+    vertex_of = join_small(sets.drop("signature"), copied, ["set_a", "set_b"], "left").withColumn(
+        "vertex", F.when(F.col("n_shingles") > 0, F.coalesce("vertex", "doc_id"))
     )
     component = F.coalesce("component", "vertex", "doc_id")
     return join_small(vertex_of, components, "vertex", "left").select(

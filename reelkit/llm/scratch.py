@@ -33,7 +33,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_small(big: DataFrame, side: DataFrame, on: str, how: str, array: str | None = None) -> DataFrame:
+def join_small(big: DataFrame, side: DataFrame, on: str | list[str], how: str, array: str | None = None) -> DataFrame:
     """Join ``big`` with a stored table, copied to all executors only if small.
 
     ``side`` is measured first (cheap for a stored table): 16 bytes a row, 8 for

@@ -3,7 +3,11 @@
 import random
 import re
 
-from reelkit.llm.near_dedup import near_duplicates
+import pyarrow as pa
+import pytest
+
+from reelkit.llm import near_dedup
+from reelkit.llm.near_dedup import band_layout, near_duplicates
 from tests.llm.corpus import SCHEMA, edited, odd_texts, prose, rows
 
 
@@ -43,14 +47,45 @@ def test_matches_all_pairs_on_copies_of_copies(spark):
     assert {tuple(r) for r in found.collect()} == expected(list(enumerate(texts)))
 
 
-def test_large_bucket_is_split_into_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_large_bucket_is_split_into_blocks(spark, monkeypatch, percent):
     monkeypatch.setattr("reelkit.llm.near_dedup.BLOCK", 8)
+    monkeypatch.setattr("reelkit.llm.near_dedup.BLOCK_SHINGLES", 1500)
     rng = random.Random(6)
     family = [prose(rng, 120)]
     for _ in range(60):
         family.append(edited(rng, rng.choice(family), rng.randrange(3)))
-    found = near_duplicates(spark.createDataFrame(rows(family), SCHEMA))
-    assert {tuple(r) for r in found.collect()} == expected(list(enumerate(family)))
+    found = near_duplicates(spark.createDataFrame(rows(family), SCHEMA), percent=percent)
+    assert {tuple(r) for r in found.collect()} == expected(list(enumerate(family)), percent)
+
+
+def test_many_almost_linked_documents_leave_few_links(spark, monkeypatch):
+    """Copies of one text with five edits each lie just below the threshold of each other."""
+    sent = []
+    real = near_dedup._joining_links
+
+    def counted(*args):
+        work = real(*args)
+        return lambda bucket: pa.table({"a": [len(bucket)], "b": [len(work(bucket))]})
+
+    rng = random.Random(8)
+    base = prose(rng, 300)
+    family = [edited(rng, base, 6) for _ in range(120)]
+    documents = spark.createDataFrame(rows(family), SCHEMA)
+    assert {tuple(r) for r in near_duplicates(documents, 80).collect()} == expected(list(enumerate(family)), 80)
+    monkeypatch.setattr(near_dedup, "_joining_links", counted)
+    stored = near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df, name: sent.append(stored(df, name)) or sent[-1] if name == "second_links" else stored(df, name))
+    near_duplicates(documents, 80)
+    assert all(r.dst < r.src for r in sent[0].collect())
+
+
+def test_bands_find_pairs_of_the_stated_similarity():
+    for percent in (50, 80, 85, 95, 100):
+        rows_, bands = band_layout(percent)
+        assert rows_ * bands <= 256 and (1 - (percent / 100) ** rows_) ** bands <= 3e-7
+    with pytest.raises(ValueError):
+        band_layout(5)
 
 
 def test_empty_table_null_ids_and_repeated_rows(spark):
