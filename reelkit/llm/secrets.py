@@ -1,9 +1,11 @@
 """Finds secrets in text, with a random forest that removes false positives.
 
 Every long word is a candidate, and so is every value assigned to a credential
-name, however short.  Most are ordinary: compound words, addresses, file names.  The forest tells them from keys and passwords by length, character
-transitions, how much of the value ordinary words explain, the document's path,
-and the words beside it.
+name, however short, and every private key block.  Most are ordinary: compound
+words, addresses, file names.  The forest tells them from keys and passwords by
+length, character transitions, how much of the value ordinary words explain,
+the document's path, and the words beside it.  Private key blocks and keys with
+a provider's own prefix need no judgement.
 
 It learns from labelled findings.  Where none are given, the plain cases of the
 corpus serve: values assigned to a credential name are secrets, values made of
@@ -34,8 +36,15 @@ _ASSIGNED = (
     r"(?i:token|secrets?|passw(?:or)?ds?|passphrase|pwd|api_?-?key|access_?key|private_?key|credentials?|bearer|auth)"
     r"(?![a-z])[\w.-]{0,40}+[^\w\s=:]{0,5}+\s?[=:]+>?"
 )
-# A value ends at a quote, a separator or the next parameter of an address.
-_VALUE = r"""([^\s"'`;,<>&]*+(?:&(?!\w{1,40}=)[^\s"'`;,<>&]*+){0,20})"""
+# A value ends at a quote, white space or the next parameter of an address.
+_VALUE = r"""([^\s"'`&]*+(?:&(?!\w{1,40}=)[^\s"'`&]*+){0,20})"""
+# A value in quotes may hold spaces.
+_QUOTED = rf"""{_ASSIGNED}\s?(["'`])((?:(?!\1)[^\n]){{1,200}})\1"""
+# From its first to its last line; if that is missing, as far as the encoded lines go.
+_KEY_NAME = "[A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BLOCK = rf"-----BEGIN {_KEY_NAME}(?:[^-]*+(?:-{{1,4}}(?!-)[^-]*+){{0,50}}-----END {_KEY_NAME}|(?:\s*[A-Za-z0-9+/=]{{16,}}+){{0,500}})"
+# Published forms of providers' keys.
+_OWN_PREFIX = r"\b(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[\w-]{35}|sk_live_[A-Za-z0-9]{16}|xox[abp]-[\w-]{10})"
 _PLACEHOLDER = r"(?i)(example|sample|dummy|placeholder|changeme|your[_-]|xxxx|<.*>)"
 _SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
 FEATURES = [
@@ -44,8 +53,28 @@ FEATURES = [
 ]
 
 
+def _passages(documents: DataFrame, path: str) -> DataFrame:
+    """Secrets of more than one word: private key blocks and quoted values with spaces."""
+    quoted = F.filter(F.regexp_extract_all("text", F.lit(_QUOTED), F.lit(2)), lambda v: v.rlike(r"\s"))
+    return (
+        documents.where(F.col("text").rlike(_QUOTED) | F.col("text").contains("PRIVATE KEY"))
+        .select(
+            "doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), "text",
+            F.explode(F.array_distinct(F.concat(F.regexp_extract_all("text", F.lit(_KEY_BLOCK), F.lit(0)), quoted))).alias("value"),
+        )
+        .select(
+            "doc_id", "path", (F.size(F.split(F.expr("left(text, position(value, text) - 1)"), r"[\x09-\x0D ]+")) - 1).alias("position"),
+            F.col("value").alias("word"), F.lit(True).alias("stated"), F.lit("").alias("before"), F.lit("").alias("after"), "value",
+        )
+    )
+
+
 def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
-    """Long words and assigned credentials with their position, neighbours and document path."""
+    """Long words, assigned credentials and key blocks with their position, neighbours and document path."""
+    return _single_words(documents, path).unionByName(_passages(documents, path))
+
+
+def _single_words(documents: DataFrame, path: str) -> DataFrame:
     words = F.split("text", r"[\x09-\x0D ]+")
     numbered = lambda w, i: F.struct(i.alias("position"), w.alias("word"))
     long_words = F.array_compact(F.transform("words", lambda w, i: F.when(F.length(w) >= LEAST_LENGTH, numbered(w, i))))
@@ -54,9 +83,9 @@ def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     # Credentials assigned inside the word, or by the words before it.
     inside = F.regexp_extract_all("word", F.lit(rf"""{_ASSIGNED}["'`]*{_VALUE}"""), F.lit(1))
     whole = F.when(ahead.rlike(rf"{_ASSIGNED}[^\w\s]*$"), F.array(F.regexp_extract("word", rf"""^["'`(\[{{<]*{_VALUE}""", 1)))
-    stated = F.transform(F.concat(inside, F.coalesce(whole, F.array().cast("array<string>"))), lambda v: F.regexp_replace(v, r"[.)\]}]+$", ""))
+    stated = F.transform(F.concat(inside, F.coalesce(whole, F.array().cast("array<string>"))), lambda v: F.regexp_replace(v, r"(?<![.,;:>)\]}])[.,;:>)\]}]++$", ""))
     # The long value: what follows an assignment inside the word, without quotes and marks around it.
-    long_value = F.regexp_extract("word", r"""^(?:[\w.-]+[=:])?[^\w+/]*([\w+/][\S]*?[\w+/=]*)[^\w+/=]*$""", 1)
+    long_value = F.regexp_replace("word", r"^(?:[\w.-]++[=:])?[^\w+/]*+|(?<![^\w+/=])[^\w+/=]++$", "")
     values = F.concat("stated", F.filter(F.array(long_value), lambda v: F.length(v) >= LEAST_LENGTH))
     return (
         documents.select(
@@ -97,6 +126,7 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         flag(F.col("stated") | F.col("before").rlike(r"[=:]\s*$")).alias("assigned"),
         flag(F.col("word").rlike(r"""["'`]""")).alias("quoted"),
         flag(F.concat_ws(" ", "before", "value").rlike(_PLACEHOLDER)).alias("placeholder"),
+        (F.startswith(value, F.lit("-----BEGIN ")) | value.rlike(_OWN_PREFIX)).alias("known_form"),
     )
 
 
@@ -104,7 +134,7 @@ def plain_cases():
     """1 for values assigned to a credential name, 0 for ordinary words and values of up to 3 signs, else null."""
     random_looking = (F.col("digit_share") >= 0.1) & (F.col("class_changes") >= 0.2)
     stated = (F.col("credential_beside") == 1) & (F.col("assigned") == 1) & (F.col("placeholder") == 0)
-    return F.when(F.col("length") <= 3, 0.0).when(stated & random_looking, 1.0).when((F.col("digit_share") == 0) | F.col("value").contains("@"), 0.0)
+    return F.when(F.col("known_form"), None).when(F.col("length") <= 3, 0.0).when(stated & random_looking, 1.0).when((F.col("digit_share") == 0) | F.col("value").contains("@"), 0.0)
 
 
 def find_secrets(documents: DataFrame, findings: DataFrame | None = None, least: float = 0.5) -> DataFrame:
@@ -141,6 +171,7 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None, least:
         model = forest.fit(assembler.transform(described.sampleBy("label", shares, seed=17)))
         scored = model.transform(assembler.transform(described.drop("label")))
         judged = scored.withColumn("probability", F.get(vector_to_array("probability"), F.lit(1)))
+    judged = judged.withColumn("probability", F.when(F.col("known_form"), 1.0).otherwise(F.col("probability")))
     return judged.select("doc_id", "position", "value", "probability", (F.col("probability") >= least).alias("is_secret"))
 
 
