@@ -13,6 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkit.session import run_folder
+
 _GEN = re.compile(r"^gen=(\d+)$")
 _COMMITTED = "_COMMITTED"
 
@@ -84,3 +86,17 @@ class VersionedTable:
             make(base).write.mode("overwrite").parquet(f"{base}/{name}")
         touch(self.spark, f"{base}/{_COMMITTED}")
         return gen
+
+
+def save_bucketed(df: DataFrame, table: str, by: list[str], sort: list[str], buckets: int | None = None) -> DataFrame:
+    """Save ``df`` as a new catalog table in buckets, and return it as read back by name.
+
+    Tables with equally many buckets by the same columns join without a
+    shuffle.  Rows are dealt by the buckets' own hash first, so each bucket is
+    one file.  By default there are as many buckets as shuffle partitions.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(buckets, *by).sortWithinPartitions(*sort)
+    rows.write.bucketBy(buckets, *by).sortBy(*sort).option("path", run_folder(spark, table)).saveAsTable(table)
+    return spark.table(table)
