@@ -119,3 +119,37 @@ def blocked_top_k(
     return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "id", F.col("rank").cast("int").alias("rank"), "other", "score"
     )
+
+
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    """The R factor with a positive diagonal, padded to a square."""
+    r = np.linalg.qr(rows, mode="r")
+    r = np.vstack([r, np.zeros((rows.shape[1] - len(r), rows.shape[1]))])
+    return r * np.where(np.diag(r) < 0, -1.0, 1.0)[:, None]
+
+
+def tall_qr(df: DataFrame, vec_col: str, dim: int, fan_in: int = 32) -> np.ndarray:
+    """The ``dim`` x ``dim`` R factor of the rows of ``vec_col``; RᵀR is their Gram matrix.
+
+    Each task reduces its rows to one small factor; ``fan_in`` factors at a
+    time are stacked and reduced again until one is left.  Unlike the Gram
+    matrix itself this keeps the rows' full precision.
+    """
+
+    def reduce(batches):
+        r = np.zeros((0, dim))
+        for pdf in batches:
+            if len(pdf):
+                r = _triangle(np.vstack([r, np.vstack(pdf["v"].to_numpy()).astype(float)]))
+        if len(r):
+            yield pd.DataFrame({"v": list(r)})
+
+    factors = df.select(F.col(vec_col).cast("array<double>").alias("v"))
+    parts = factors.rdd.getNumPartitions()
+    factors = factors.mapInPandas(reduce, "v array<double>")
+    while parts > 1:
+        parts = -(-parts // fan_in)
+        # A factor's rows may part ways: any grouping of rows gives the same product.
+        factors = factors.repartition(parts).mapInPandas(reduce, "v array<double>")
+    rows = [r["v"] for r in factors.collect()]
+    return _triangle(np.array(rows)) if rows else np.zeros((dim, dim))
