@@ -27,7 +27,7 @@ _LAST = 0x17F
 # UTF-8 bytes of the characters up to _LAST, but for most control characters.
 _PLAIN = bytes([9, 10, 13, *range(0x20, 0x7F), *range(0x80, 0xC6)])
 # Entries a worker holds before it starts a cache anew.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 200_000
 
 
 def _char_class(major: str) -> str:

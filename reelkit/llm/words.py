@@ -11,6 +11,7 @@ words or windows share a hash with a chance of about 2**-64 per pair.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,10 @@ import pyarrow.compute as pc
 
 WHITESPACE = (0x20, *range(0x09, 0x0E))
 # Text bytes handled at once; a longer document is handled alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+
+# Gives free heap memory back to the system; only the GNU C library has it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
@@ -140,8 +144,8 @@ def split_words(texts: pa.Array, rule: WordRule) -> Words:
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice's texts hold about SLICE_BYTES, or one long text.
 
-    Freed Arrow memory goes back to the system after the last batch, since the
-    worker process lives on and shares its machine with the JVM.
+    Freed memory goes back to the system after the last batch, since the worker
+    process lives on and shares its machine with the JVM.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -154,6 +158,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             at = end
     batch = None
     pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
