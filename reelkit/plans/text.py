@@ -155,27 +155,38 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 3
     Every candidate is then checked with the exact Jaccard, so no false pair
     is returned.
 
-    ``docs`` has columns (id, words array).
+    Documents with one word set are compared once, as a group, and only the
+    result names their pairs.  ``docs`` has columns (id, words array).
     """
-    sets = docs.select("id", F.array_distinct("words").alias("s")).where(F.size("s") > 0)
+    sets = docs.select("id", F.array_sort(F.array_distinct("words")).alias("s")).where(F.size("s") > 0)
+    groups = sets.groupBy("s").agg(F.min("id").alias("group"))
     hashes = F.transform("s", lambda w: F.xxhash64(w).bitwiseAND(F.lit(_MERSENNE_31).cast("bigint")))
-    sig = sets.select("id", _signature(_hash_params(bands * rows, seed))(hashes).alias("sig"))
+    sig = groups.select("group", _signature(_hash_params(bands * rows, seed))(hashes).alias("sig"))
     band_keys = sig.select(
-        "id",
+        "group",
         F.posexplode(
             F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
         ).alias("band", "h"),
     )
-    a = band_keys.select(F.col("id").alias("a"), "band", "h")
-    b = band_keys.select(F.col("id").alias("b"), "band", "h")
+    a = band_keys.select(F.col("group").alias("a"), "band", "h")
+    b = band_keys.select(F.col("group").alias("b"), "band", "h")
     cand = a.join(b, ["band", "h"]).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.lit(1).alias("_c"))
-    sa = sets.select(F.col("id").alias("a"), F.col("s").alias("sa"))
-    sb = sets.select(F.col("id").alias("b"), F.col("s").alias("sb"))
-    scored = cand.join(sa, "a").join(sb, "b").select(
+    sa = groups.select(F.col("group").alias("a"), F.col("s").alias("sa"))
+    sb = groups.select(F.col("group").alias("b"), F.col("s").alias("sb"))
+    alike = cand.join(sa, "a").join(sb, "b").select(
         "a", "b",
         (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
+    ).where(F.col("jaccard") >= threshold)
+
+    members = sets.join(groups, "s").select("group", "id").distinct()
+    copied = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    alike = alike.unionByName(copied.select(F.col("group").alias("a"), F.col("group").alias("b"), F.lit(1.0).alias("jaccard")))
+    return (
+        alike.join(members.select(F.col("group").alias("a"), F.col("id").alias("x")), "a")
+        .join(members.select(F.col("group").alias("b"), F.col("id").alias("y")), "b")
+        .where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y")))
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "jaccard")
     )
-    return scored.where(F.col("jaccard") >= threshold)
 
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

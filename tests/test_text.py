@@ -57,6 +57,16 @@ def test_near_duplicates_against_brute_force(spark, sf001):
         assert abs(j - len(sets[a] & sets[b]) / len(sets[a] | sets[b])) < 1e-12
 
 
+def test_copies_of_one_text_send_no_pairs(spark):
+    """Ninety copies in three word orders, one close text and an empty one: a single pair is compared."""
+    words = [f"w{i}" for i in range(20)]
+    texts = [words, words[::-1], words + words[:3]] * 30 + [words + ["more"], [], None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, words array<string>")
+    found = {(r["a"], r["b"]): r["jaccard"] for r in X.near_duplicate_pairs(docs).collect()}
+    wanted = dict.fromkeys(itertools.combinations(range(90), 2), 1.0) | {(i, 90): 20 / 21 for i in range(90)}
+    assert found == wanted
+
+
 def _canon(t):
     return " ".join(unicodedata.normalize("NFC", t).lower().split())
 
