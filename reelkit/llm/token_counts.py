@@ -3,8 +3,8 @@
 Counts are looked up in two tiers on the map side.  The first is a compact
 table of the corpus's most frequent pieces of text and their numbers of
 tokens, broadcast once.  What it misses is encoded by the tokenizer and kept
-in the worker's own cache.  The table only saves time: it comes from a bounded
-sample, and any text gives the same count with or without it.
+in the worker's own cache.  The table only saves time: any text gives the same
+count with or without it.
 """
 
 from __future__ import annotations
@@ -20,31 +20,35 @@ from pyspark.sql import functions as F
 from reelkit.llm.pretokens import PieceEncoder, worker_encoder
 from reelkit.llm.words import slices
 
-# The table is read from at most about this many texts and holds this many pieces.
-SAMPLE_TEXTS = 2_000
+# Pieces in the table.  Tasks count up to four times as many at once.
 FREQUENT_PIECES = 50_000
+# Longer pieces are rare and would only weigh the table down.
+LONGEST_PIECE = 32
 
 
 def frequent_lengths(documents: DataFrame, tokenizer_path: str) -> dict[str, int]:
-    """Token counts of the pieces that occur most often in a sample of the texts."""
-    texts = documents.select("text")
-    share = min(1.0, SAMPLE_TEXTS / max(1, texts.count()))
+    """Token counts of the pieces that occur most often in the texts.
+
+    Every task counts the pieces of its own texts and hands on its most
+    frequent ones; Spark adds up these short lists, and only the table itself
+    reaches the driver.
+    """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = worker_encoder(tokenizer_path), Counter()
-        for batch in batches:
+        for batch in slices(batches, "text"):
             for text in batch.column("text").to_pylist():
-                # Pieces longer than this are rare and would only weigh the table down.
-                seen.update(p for p in encoder.pieces(text or "") or [] if len(p) <= 32)
-        top = seen.most_common(FREQUENT_PIECES)
+                seen.update([p for p in encoder.pieces(text or "") or [] if len(p) <= LONGEST_PIECE])
+                if len(seen) > 4 * FREQUENT_PIECES:
+                    seen = Counter(dict(seen.most_common(2 * FREQUENT_PIECES)))
+        # A piece seen once in a task saves nothing there.
+        top = [(p, n) for p, n in seen.most_common(FREQUENT_PIECES) if n > 1]
         yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
 
-    sample = texts.sample(fraction=share, seed=7).coalesce(4).mapInArrow(tally, "piece string, n long")
-    total: Counter = Counter()
-    for row in sample.toLocalIterator():
-        total[row.piece] += row.n
+    lists = documents.select("text").mapInArrow(tally, "piece string, n long")
+    total = lists.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(FREQUENT_PIECES)
     encoder = PieceEncoder(tokenizer_path)
-    return {piece: encoder.count(piece) for piece, n in total.most_common(FREQUENT_PIECES) if n > 1}
+    return {row.piece: encoder.count(row.piece) for row in total.select("piece").collect()}
 
 
 def token_counts(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from reelkit.llm import token_counts as counting
 from reelkit.llm.packing import pack_documents, plan_patterns
 from reelkit.llm.pretokens import PieceEncoder
 from reelkit.llm.token_counts import token_counts, tokenizer_file
@@ -43,6 +44,17 @@ def test_counts_of_every_row(spark):
     assert token_counts(documents.limit(0), tokenizer_file(FILES[0])).collect() == []
 
 
+def test_frequent_pieces_come_from_all_texts(spark, monkeypatch):
+    """A word of the last texts only is in the table, and many rare words don't push it out."""
+    monkeypatch.setattr(counting, "FREQUENT_PIECES", 3)
+    texts = [" ".join(f"{chr(97 + i % 26)}{'x' * (j % 20)}" for j in range(40)) + " often" * 50 for i in range(60)] + [" late" * 900] * 4 + [None]
+    documents = spark.createDataFrame([(t,) for t in texts], "text string").repartitionByRange(6, "text")
+    library = Tokenizer.from_file(tokenizer_file(FILES[0]))
+    found = counting.frequent_lengths(documents, tokenizer_file(FILES[0]))
+    assert len(found) == 3 and {" often", " late"} <= set(found)
+    assert all(n == len(library.encode(piece, add_special_tokens=False).ids) for piece, n in found.items())
+
+
 def test_packing_is_gapless_and_round_trips(spark):
     library = Tokenizer.from_file(tokenizer_file(FILES[1]))
     documents = rows(texts()) + [(3, "word", None, None, None)] * 2
