@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelkit.plans import activity, explore, follows, genres, ratings, tagging, text, timelines
+from reelkit.plans import activity, discovery, explore, follows, genres, ratings, tagging, text, timelines, traffic
 
 BATCH_JOBS = [
     tagging.top_tag_per_title, tagging.tagged_ratings, tagging.user_tag_ranking, tagging.deepest_ranked_user_tags,
@@ -17,6 +17,7 @@ BATCH_JOBS = [
     text.review_tf_idf, text.review_bigrams, text.near_duplicate_reviews, text.similar_tag_pairs,
     follows.follow_degrees, follows.follow_triangles, follows.follow_suggestions, follows.followee_summary,
     activity.access_log_stats, activity.activity_cube_totals, explore.activity_zip_fill, explore.genre_rating_pivot,
+    traffic.search_term_outcomes, traffic.page_tracking_gaps, discovery.film_keywords,
 ]
 
 
