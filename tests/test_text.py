@@ -43,14 +43,16 @@ def test_bigrams_brute_force(spark, sf0001):
     assert got == want
 
 
-def test_near_duplicates_against_brute_force(spark, sf001):
-    rows = duck(sf001, "SELECT review_id, text FROM reviews").rows
-    sets = {rid: set(_words(t)) for rid, t in rows}
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_near_duplicates_against_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = duck(folder, "SELECT review_id, text FROM reviews").rows
+    sets = {rid: set(_words(t or "")) for rid, t in rows}
     truth = set()
     for (a, sa), (b, sb) in itertools.combinations(sorted(sets.items()), 2):
         if sa and sb and len(sa & sb) / len(sa | sb) >= 0.8:
             truth.add((a, b))
-    got = {(r["review_a"], r["review_b"]): r["jaccard"] for r in X.near_duplicate_reviews(spark, sf001).collect()}
+    got = {(r["review_a"], r["review_b"]): r["jaccard"] for r in X.near_duplicate_reviews(spark, folder).collect()}
     assert set(got) <= truth
     assert len(truth) == 0 or len(set(got) & truth) >= 0.9 * len(truth)
     for (a, b), j in got.items():
