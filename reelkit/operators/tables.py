@@ -1,9 +1,10 @@
 """Table maintenance: an idempotent merge table, partition replacement, compaction.
 
-``VersionedTable`` keeps a table as numbered generations under one folder.
-A merge reads the newest committed generation, combines it with the new rows
-and writes the next generation; readers only ever see committed generations,
-so a job that dies half-way leaves the table as it was.  Nothing is deleted.
+``VersionedTable`` keeps a table in parts, and every change as a numbered
+generation under one folder.  A merge rewrites only the parts that its new rows
+belong to; a generation lists which earlier ones still hold the other parts.
+Readers only ever see committed generations, so a job that dies half-way leaves
+the table as it was.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkit.session import run_folder
 
@@ -50,42 +52,60 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class VersionedTable:
-    """A Parquet table stored as committed generations ``gen=N`` under ``root``."""
+    """Parquet tables stored under ``root``, in parts by the hash of ``key``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Generation N writes the parts it changes to ``gen=N/<table>/part=P`` and
+    the generation that holds each part to ``gen=N/parts``.  ``parts`` counts
+    for new tables; an existing one keeps the number it was made with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, parts: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def generations(self) -> list[int]:
-        gens = []
-        for name in list_children(self.spark, self.root):
-            m = _GEN.match(name)
-            if m and path_exists(self.spark, f"{self.root}/{name}/{_COMMITTED}"):
-                gens.append(int(m.group(1)))
-        return sorted(gens)
-
-    def latest(self) -> int | None:
-        gens = self.generations()
-        return gens[-1] if gens else None
-
-    def read(self, part: str) -> DataFrame | None:
-        gen = self.latest()
-        if gen is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/gen={gen}/{part}")
-
-    def commit(self, parts: dict[str, Callable[[str], DataFrame]]) -> int:
-        """Write each part of the next generation in order, then mark it committed.
-
-        Each maker receives the generation folder, so a later part can be
-        derived from an earlier part already written there.
+        self.key = key
+        self.parts = parts
+        self.held: dict[int, int] = {}
+        self.generation = max(self._committed(), default=0)
+        if self.generation:
+            rows = spark.read.parquet(f"{self.root}/gen={self.generation}/parts").collect()
+            self.parts = rows[0]["parts"]
+            self.held = {r["part"]: r["gen"] for r in rows}
+
+    def _committed(self) -> list[int]:
+        found = [m for m in map(_GEN.match, list_children(self.spark, self.root)) if m]
+        return [int(m[1]) for m in found if path_exists(self.spark, f"{self.root}/{m[0]}/{_COMMITTED}")]
+
+    def part(self) -> Column:
+        """The part that a row belongs to."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """Parts that ``rows`` belong to."""
+        return sorted(r[0] for r in rows.select(self.part()).distinct().collect())
+
+    def read(self, table: str, parts: list[int] | None = None) -> DataFrame | None:
+        """The named table, or some parts of it; None if they hold nothing yet."""
+        wanted = self.held if parts is None else [p for p in parts if p in self.held]
+        paths = [f"{self.root}/gen={self.held[p]}/{table}/part={p}" for p in wanted]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def commit(self, parts: list[int], tables: dict[str, Callable[[str], DataFrame]]) -> None:
+        """Replace ``parts`` in all tables, then make the new generation visible.
+
+        Each maker returns all rows of these parts.  It receives the
+        generation's folder, so a later table can be derived from an earlier one
+        already written there.  Large parts are written by several tasks.
         """
-        gen = (self.latest() or 0) + 1
-        base = f"{self.root}/gen={gen}"
-        for name, make in parts.items():
-            make(base).write.mode("overwrite").parquet(f"{base}/{name}")
+        generation = self.generation + 1
+        base = f"{self.root}/gen={generation}"
+        for name, make in tables.items():
+            rows = make(base).withColumn("part", self.part()).hint("rebalance", "part")
+            rows.write.mode("overwrite").partitionBy("part").parquet(f"{base}/{name}")
+        held = self.held | dict.fromkeys(parts, generation)
+        listing = [(p, g, self.parts) for p, g in held.items()]
+        self.spark.createDataFrame(listing, "part int, gen int, parts int").coalesce(1).write.mode("overwrite").parquet(f"{base}/parts")
         touch(self.spark, f"{base}/{_COMMITTED}")
-        return gen
+        self.generation, self.held = generation, held
 
 
 def save_bucketed(df: DataFrame, table: str, by: list[str], sort: list[str], buckets: int | None = None) -> DataFrame:

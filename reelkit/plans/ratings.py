@@ -16,7 +16,7 @@ from reelkit.operators.current import (
 from reelkit.operators.ranking import value_ranks
 from reelkit.operators.tables import VersionedTable
 from reelkit.session import run_folder
-from reelkit.sources.tables import read_table
+from reelkit.sources.tables import SCHEMAS, read_table
 
 RATING_COLS = ["user_id", "movie_id", "rating", "ts"]
 
@@ -33,19 +33,29 @@ def merge_ratings(spark: SparkSession, table_root: str, new_rows: DataFrame) ->
     The table keeps the distinct valid versions seen so far and the current
     rating derived from them.  Merging the same rows again, or any subset of
     them, yields the same table: versions are a set, and the current row is a
-    pure function of that set.
+    pure function of that set.  Only the parts that hold the new rows' members
+    are read and rewritten.
     """
-    table = VersionedTable(spark, table_root)
-    incoming = valid_ratings(new_rows.select(*RATING_COLS)).dropDuplicates(RATING_COLS)
-    old = table.read("versions")
-    versions = incoming if old is None else old.unionByName(incoming).dropDuplicates(RATING_COLS)
-    table.commit(
-        {
-            "versions": lambda base: versions,
-            "current": lambda base: current_ratings(spark.read.parquet(f"{base}/versions")),
-        }
-    )
-    return table.read("current")
+    table = VersionedTable(spark, table_root, "user_id")
+    incoming = valid_ratings(new_rows.select(*RATING_COLS))
+    parts = table.touched(incoming)
+    if parts:
+        old = table.read("versions", parts)
+        versions = (incoming if old is None else old.unionByName(incoming)).dropDuplicates(RATING_COLS)
+        table.commit(
+            parts,
+            {
+                "versions": lambda base: versions,
+                "current": lambda base: current_ratings(spark.read.parquet(f"{base}/versions")),
+            },
+        )
+    return read_merged(spark, table_root)
+
+
+def read_merged(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current ratings at ``table_root``; no rows before the first merge."""
+    merged = VersionedTable(spark, table_root, "user_id").read("current")
+    return current_ratings(spark.createDataFrame([], SCHEMAS["ratings"])) if merged is None else merged
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

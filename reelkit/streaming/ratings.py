@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from reelkit.functions.stats import student_t_two_sided
 from reelkit.functions.text import words
 from reelkit.operators.current import is_valid_rating
-from reelkit.operators.tables import VersionedTable
-from reelkit.plans.ratings import merge_ratings
+from reelkit.plans.ratings import merge_ratings, read_merged
 from reelkit.streaming.common import BatchLog, dedupe_events, run_available
 
 
@@ -32,6 +31,7 @@ def ingest_rating_files(stream: DataFrame, table: str, quarantine: str, checkpoi
 
     Invalid rows go to ``quarantine`` (one folder per batch).  The merge is
     idempotent, so a replayed batch and any file order give the same table.
+    It rewrites only the parts of the table that hold the batch's members.
     """
     spark = stream.sparkSession
     bad = BatchLog(spark, quarantine)
@@ -40,9 +40,10 @@ def ingest_rating_files(stream: DataFrame, table: str, quarantine: str, checkpoi
         batch = batch.cache()
         bad.writer()(batch.where(~F.coalesce(is_valid_rating(), F.lit(False))), batch_id)
         merge_ratings(spark, table, batch)
+        batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
-    return VersionedTable(spark, table).read("current")
+    return read_merged(spark, table)
 
 
 def welch_from_sums(a, b) -> tuple:
@@ -97,13 +98,14 @@ def online_rating_regression(stream: DataFrame, genome: DataFrame, dim: int, wor
                              step: float = 0.05, reg: float = 1e-4) -> DataFrame:
     """Linear model of rating on a film's genome vector, one gradient step per micro-batch.
 
-    ``genome`` is a static (movie_id, vec) table.  The gradient of the batch's
-    mean squared error is a distributed vector sum; the weights (d + 1
-    numbers) are the state kept per batch id.
+    ``genome`` is a static (movie_id, vec) table.  A batch's ratings are first
+    summed per film, so a film's vector is read once however often it was
+    rated.  The gradient of the batch's mean squared error is a distributed
+    vector sum; the weights (d + 1 numbers) are the state kept per batch id.
     """
     spark = stream.sparkSession
     state = BatchLog(spark, f"{work}/weights")
-    rated = stream.where(is_valid_rating()).join(genome, "movie_id")
+    rated = stream.where(is_valid_rating()).select("movie_id", "rating")
 
     def update(batch: DataFrame, batch_id: int) -> DataFrame:
         prev = [b for b in state.batches() if b < batch_id]
@@ -118,12 +120,12 @@ def online_rating_regression(stream: DataFrame, genome: DataFrame, dim: int, wor
             for pdf in batches:
                 if len(pdf):
                     x = np.hstack([np.vstack(pdf["vec"].to_numpy()), np.ones((len(pdf), 1))])
-                    err = x @ current - pdf["rating"].to_numpy()
-                    g += x.T @ err
-                    n += len(pdf)
+                    g += x.T @ (pdf["n"].to_numpy() * (x @ current) - pdf["total"].to_numpy())
+                    n += int(pdf["n"].sum())
             yield pd.DataFrame({"g": [g.tolist()], "n": [n]})
 
-        parts = batch.select("vec", "rating").mapInPandas(partial_gradient, "g array<double>, n long")
+        films = batch.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+        parts = films.join(genome, "movie_id").select("vec", "n", "total").mapInPandas(partial_gradient, "g array<double>, n long")
         tot = parts.agg(Summarizer.sum(array_to_vector("g")).alias("g"), F.sum("n").alias("n")).select(
             vector_to_array("g").alias("g"), "n").collect()[0]
         if tot["n"]:
@@ -171,6 +173,7 @@ def streaming_kmeans(stream: DataFrame, work: str, k: int = 5, decay: float = 0.
         sums = assigned.groupBy("cluster").agg(
             Summarizer.sum(array_to_vector("x")).alias("s"), F.count(F.lit(1)).alias("m")
         ).select("cluster", vector_to_array("s").alias("s"), "m").collect()
+        prof.unpersist()
         c, wgt = c.copy(), wgt * decay
         for r in sums:
             i, m, s = r["cluster"], r["m"], np.asarray(r["s"])

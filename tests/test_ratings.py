@@ -46,6 +46,22 @@ def test_upsert_is_idempotent(spark, sf0001, tmp_path):
     assert again == full and len(first) < len(full)
 
 
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, sf0001, tmp_path):
+    from reelkit.sources.tables import read_table
+
+    r = read_table(spark, sf0001, "ratings")
+    root = str(tmp_path / "cur")
+    assert R.merge_ratings(spark, root, r.limit(0)).collect() == []
+    before = {(x["user_id"], x["movie_id"]): x["rating"] for x in R.merge_ratings(spark, root, r).collect()}
+    user, film = next(iter(before))
+    later = spark.sql(f"SELECT {user}L AS user_id, {film}L AS movie_id, 0.5D AS rating, TIMESTAMP '2030-01-01' AS ts")
+    after = {(x["user_id"], x["movie_id"]): x["rating"] for x in R.merge_ratings(spark, root, later).collect()}
+    assert after == before | {(user, film): 0.5}
+    for table in ("versions", "current"):
+        written = [len(list((tmp_path / "cur" / f"gen={g}" / table).glob("part=*"))) for g in (1, 2)]
+        assert written[0] > 10 and written[1] == 1
+
+
 def test_density_and_diff(spark, sf001):
     d = {r["point"]: r["density"] for r in R.rating_density(spark, sf001).collect()}
     assert len(d) == 23 and all(v >= 0 for v in d.values())

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -196,6 +197,50 @@ def test_online_models_run(spark, sf0001):
     assert len(w) == 601 and sum(1 for r in w if r["tag_id"] is None) == 1
 
 
+def test_online_regression_learns_over_batches(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    vec = rng.random((40, 3))
+    genome = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vec)], "movie_id long, vec array<double>")
+    stars = np.clip(np.round(2 * (1 + 3 * vec[:, 0] + vec[:, 1])) / 2, 0.5, 5)
+    now = dt.datetime(2020, 1, 1)
+    for i in range(6):
+        rows = [(int(u), int(m), float(stars[m]), now) for u, m in rng.integers(0, 40, (80, 2))] + [(1, 2, None, now), (1, 999, 3.0, now)]
+        spark.createDataFrame(rows, SCHEMAS["ratings"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = file_stream(spark, str(tmp_path / "in"), "ratings", glob="*.parquet", files_per_batch=1)
+    SR.online_rating_regression(stream, genome, 3, str(tmp_path / "work"), step=0.3)
+    errors = []
+    for i in range(6):
+        w = np.array(spark.read.parquet(str(tmp_path / f"work/weights/batch_id={i}")).first()["w"])
+        errors.append(np.mean((vec @ w[:3] + w[3] - stars) ** 2))
+    assert all(b < a for a, b in zip(errors, errors[1:])) and errors[-1] < errors[0] / 4
+
+
+def test_member_clusters_improve_over_batches(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    now, event, profiles = dt.datetime(2024, 6, 1), 0, []
+    for i in range(5):
+        rows = []
+        for user in range(i * 30, i * 30 + 30):
+            # Even members mostly play, odd ones mostly search.
+            plays, searches = rng.poisson((20, 2) if user % 2 == 0 else (2, 20))
+            profiles.append((np.log1p(searches), np.log1p(plays)))
+            for kind in ["play"] * plays + ["search"] * searches:
+                event += 1
+                rows.append((event, user, kind, None, None, 200, None, None, now, now))
+        activity = spark.createDataFrame(rows, SCHEMAS["activity"])
+        activity.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = file_stream(spark, str(tmp_path / "in"), "activity", glob="*.parquet", files_per_batch=1)
+    SR.streaming_kmeans(stream, str(tmp_path / "work"), k=2)
+
+    def error(batch):
+        rows = spark.read.parquet(str(tmp_path / f"work/centres/batch_id={batch}")).collect()
+        centres = np.array([r["centre"] for r in rows])[:, 2:4]
+        return np.mean(((np.array(profiles)[:, None] - centres) ** 2).sum(2).min(1))
+
+    assert error(4) < error(0)
+    assert error(4) < 0.7 * np.var(profiles, axis=0).sum()
+
+
 def test_member_state_restart_equals_uninterrupted(spark, sf0001, tmp_path):
     paths = _cut(spark, "activity", sf0001, str(tmp_path / "cut"), 3, "received")
     whole, parted = str(tmp_path / "whole"), str(tmp_path / "parted")
