@@ -119,9 +119,11 @@ _GAP = r"[ \n|]+"
 
 
 def _normal(text):
-    """Lower case, other signs as one space; ``|`` stands where a sentence may start."""
+    """Lower case, other signs as one space; one ``|`` stands where a sentence may start."""
     marked = F.regexp_replace(F.concat(F.lit("|"), text), _START, "|")
-    return F.lower(F.regexp_replace(marked, r"[^\p{L}\p{N}\n|]+", " "))
+    plain = F.regexp_replace(marked, r"[^\p{L}\p{N}\n|]+", " ")
+    # Many blank lines in a row are one start, so that each start is tried once.
+    return F.lower(F.regexp_replace(plain, r"[ \n]*+\|[ \n|]*+", "|"))
 
 
 def _words(text):
@@ -139,12 +141,15 @@ def find_licenses(documents: DataFrame, sentences: dict[str, str] = SENTENCES, r
     known = spark.range(1).select(*[_words(_normal(F.lit(s))).alias(k) for k, s in sentences.items()]).first().asDict()
     # Longer sentences first, so that they are preferred where several fit.
     listed = "|".join(s.replace(" ", _GAP) for s in sorted(known.values(), key=len, reverse=True))
-    pattern = rf"\|[ \n|]*({listed})(?= ?(?:[\n|]|$))"
+    pattern = rf"\|({listed})(?= ?(?:[\n|]|$))"
     lookup = F.create_map(*[F.lit(x) for k, s in known.items() for x in (s, k)])
     found = F.transform(F.regexp_extract_all(_normal(F.col("text")), F.lit(pattern), F.lit(1)), lambda s: F.try_element_at(lookup, _words(s)))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
-    named = [F.when(F.contains(sequence, F.lit(f" {' '.join(ids)} ")), F.lit(name)) for name, ids in rules]
-    licenses = F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))))
+    # Licences stated in one sentence are looked up; only longer rules are tried one by one.
+    single = F.create_map(*[F.lit(x) for name, ids in rules if len(ids) == 1 for x in (ids[0], name)])
+    longer = [F.when(F.contains(sequence, F.lit(f" {' '.join(ids)} ")), F.lit(name)) for name, ids in rules if len(ids) > 1]
+    named = F.concat(F.transform("sentences", lambda s: F.try_element_at(single, s)), F.array(*longer).cast("array<string>"))
+    licenses = F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(F.array_compact(named))))
     return (
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .select("doc_id", found.alias("sentences"))

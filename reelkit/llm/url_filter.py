@@ -8,7 +8,8 @@ every key that the corpus can ask for, its answers are exact, and pages need
 neither a join nor the lists themselves.
 
 A cascade's size follows the number of listed keys and only the logarithm of
-the corpus, and is checked before it is sent to the executors.
+the corpus, and is checked before it is sent to the executors.  Lists too long
+for one cascade are split by key hash, and the pages pass by one after the other.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from reelkit.llm.scratch import stored
 from reelkit.llm.words import mix
 
-# Largest cascade that may be sent to the executors.
+# Largest cascade that is sent to the executors.
 MAX_FILTER_BYTES = 64 << 20
 
 # (host, path, verdict): a rule covers its host, all subdomains, and paths that start with its path.
@@ -38,6 +39,10 @@ SITE_RULES = (
 )
 
 
+class FilterTooLarge(ValueError):
+    """The listed keys need more filter bytes than allowed."""
+
+
 @dataclass
 class Cascade:
     """Bloom filters over 64-bit key hashes, as (bits, hash functions)."""
@@ -72,24 +77,24 @@ def _position(keys: np.ndarray, level: int, function: int, size: int) -> np.ndar
 
 
 def _filter_bits(keys: DataFrame, level: int, size: int, functions: int) -> np.ndarray:
-    """Set the bits of all keys; tasks send only distinct bytes of the filter."""
+    """Set the bits of all keys; tasks send only distinct 64-bit words of the filter."""
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("key").to_numpy().view(np.uint64)
             at = np.concatenate([_position(values, level, k, size) for k in range(functions)])
-            yield pa.RecordBatch.from_arrays([pa.array(at >> 3), pa.array(1 << (at & 7))], ["byte", "bit"])
+            yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array(np.int64(1) << (at & 63))], ["word", "bit"])
 
-    set_bytes = keys.mapInArrow(place, "byte long, bit long").groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bits = np.zeros(size // 8, np.uint8)
-    bits[set_bytes["byte"].to_numpy(np.int64)] = set_bytes["bits"].to_numpy(np.int64)
-    return bits
+    set_words = keys.mapInArrow(place, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    words = np.zeros(size // 64, "<i8")
+    words[set_words["word"].to_numpy(np.int64)] = set_words["bits"].to_numpy(np.int64)
+    return words.view(np.uint8)
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Cascade:
     """A cascade that answers exactly for every key in ``listed`` or ``universe``.
 
-    Both have one column ``key`` of distinct 64-bit hashes.  Raises ValueError
+    Both have one column ``key`` of distinct 64-bit hashes.  Raises FilterTooLarge
     if the filters would exceed ``max_bytes``.
     """
     inside, outside = listed, universe.join(listed, "key", "left_anti")
@@ -99,9 +104,9 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_F
         # The first level lets few others through; later levels halve what is left.
         wrong = min(0.5, count / (others * math.sqrt(2))) if not cascade.levels and others else 0.5
         functions = max(1, round(-math.log2(wrong)))
-        size = 8 * math.ceil(max(64, count * functions / math.log(2)) / 8)
+        size = 64 * math.ceil(count * functions / math.log(2) / 64)
         if cascade.bytes + size // 8 > max_bytes:
-            raise ValueError(f"{count} keys need more than {max_bytes} bytes of filters")
+            raise FilterTooLarge(f"{count} keys need more than {max_bytes} bytes of filters")
         cascade.levels.append((_filter_bits(inside, len(cascade.levels), size, functions), functions))
 
         def errors(batches: Iterable[pa.RecordBatch], level=len(cascade.levels) - 1) -> Iterator[pa.RecordBatch]:
@@ -121,10 +126,12 @@ def url_parts(url):
     return F.translate(part(1), upper, lower), part(2)
 
 
-def _candidate_rules(lengths: list[int]):
-    """Every rule that could cover a page, longest first: host endings times path starts."""
-    labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def _candidate_rules(labels: int, lengths: list[int]):
+    """Every rule that could cover a page, longest first: host endings times path starts.
+
+    Rules have at most ``labels`` host labels and paths of the given ``lengths``.
+    """
+    hosts = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, labels + 1)]))
     starts = F.array_compact(
         F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]).cast("array<string>")
     )
@@ -146,44 +153,65 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], default:
     spark = pages.sparkSession
     rules = list(rules)
     lengths = sorted({len(path) for _, path, _ in rules})
+    labels = max((h.count(".") + 1 for h, _, _ in rules), default=1)
     host, path = url_parts(F.col("url"))
-    asked = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rules", _candidate_rules(lengths))
-    asked = stored(asked.withColumn("keys", F.transform("rules", lambda r: F.xxhash64(r))), "page_rules")
-    universe = stored(asked.select(F.explode("keys").alias("key")).distinct(), "url_keys")
+    asked = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rules", _candidate_rules(labels, lengths))
+    asked = asked.withColumn("keys", F.transform("rules", lambda r: F.xxhash64(r)))
+    judged = stored(asked.selectExpr("*", "int(null) AS place", "false AS blocked"), "page_rules")
+    universe = stored(judged.select(F.explode("keys").alias("key")).distinct(), "url_keys")
     table = spark.createDataFrame([(h + p, v) for h, p, v in rules], "rule string, verdict string")
-    cascades = {
-        verdict: build_cascade(
-            table.where(F.col("verdict") == verdict).select(F.xxhash64("rule").alias("key")).distinct(), universe
-        )
-        for verdict in ("allow", "block")
-    }
-    sent = spark.sparkContext.broadcast(cascades)
+    listed = table.select(F.xxhash64("rule").alias("key"), "verdict").distinct()
+
+    # Shares of the keys still to look up, as (number of shares, this share).
+    shares = [(1, 0)]
+    while shares:
+        of, share = shares.pop()
+        mine = F.pmod("key", F.lit(of)) == share
+        try:
+            cascades = [
+                build_cascade(listed.where(mine & (F.col("verdict") == v)).select("key"), universe.where(mine), MAX_FILTER_BYTES)
+                for v in ("allow", "block")
+            ]
+        except FilterTooLarge:
+            shares += [(2 * of, share), (2 * of, share + of)]
+            continue
+        sent = spark.sparkContext.broadcast(cascades)
+        judged = judged.mapInArrow(_longest_rule(sent, of, share), judged.schema)
+        if shares:
+            judged = stored(judged, "judged_pages")
+            sent.unpersist()
+
+    verdict = F.when(F.col("place").isNull(), default).when(F.col("blocked"), "block").otherwise("allow")
+    return judged.select("page_id", "host", "path", F.get("rules", F.col("place")).alias("rule"), verdict.alias("verdict"))
+
+
+def _longest_rule(cascades, of: int, share: int):
+    """Set ``place`` and ``blocked`` where this share of the keys has a longer rule than those before."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("keys")
-            bounds = np.asarray(keys.offsets)
+            bounds = np.asarray(keys.offsets) - keys.offsets[0].as_py()
             flat = np.asarray(keys.flatten(), np.int64).view(np.uint64)
-            allow, block = (sent.value[v].contains(flat) for v in ("allow", "block"))
-            found = np.flatnonzero(allow | block)
-            first = np.searchsorted(found, bounds[:-1] - bounds[0])
+            asked = np.flatnonzero(flat % np.uint64(of) == share)
+            allow, block = (c.contains(flat[asked]) for c in cascades.value)
+            found, block = asked[allow | block], block[allow | block]
+            first = np.searchsorted(found, bounds[:-1])
             place = np.append(found, len(flat))[first]
-            covered = place < bounds[1:] - bounds[0]
-            verdict = np.where(np.append(block, False)[place], "block", "allow")
+            before = batch.column("place").fill_null(np.iinfo(np.int32).max).to_numpy()
+            better = (place < bounds[1:]) & (place - bounds[:-1] < before)
+            place = np.where(better, place - bounds[:-1], before).astype(np.int32)
+            blocked = np.where(better, np.append(block, False)[first], batch.column("blocked").to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(batch.column(c) for c in ("page_id", "host", "path", "rules")),
-                    pa.array(np.where(covered, place - (bounds[:-1] - bounds[0]), 0).astype(np.int32), mask=~covered),
-                    pa.array(np.where(covered, verdict, default).tolist(), pa.string()),
+                    *(batch.column(c) for c in ("page_id", "host", "path", "rules", "keys")),
+                    pa.array(place, mask=place == np.iinfo(np.int32).max),
+                    pa.array(blocked.astype(bool)),
                 ],
-                ["page_id", "host", "path", "rules", "place", "verdict"],
+                batch.schema.names,
             )
 
-    key = pages.schema["page_id"].dataType.simpleString()
-    judged = asked.mapInArrow(
-        judge, f"page_id {key}, host string, path string, rules array<string>, place int, verdict string"
-    )
-    return judged.select("page_id", "host", "path", F.get("rules", F.col("place")).alias("rule"), "verdict")
+    return judge
 
 
 def judge_page_urls(spark, data_dir: str) -> DataFrame:

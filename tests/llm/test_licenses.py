@@ -70,3 +70,10 @@ def test_every_rule_finds_its_own_sentences(spark):
     texts = [(i, "Before. " + " ".join(SENTENCES[s] for s in ids) + " After.") for i, (_, ids) in enumerate(RULES)]
     found = {r.doc_id: r.licenses for r in find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert found == {i: [name] for i, (name, _) in enumerate(RULES)}
+
+
+def test_long_texts(spark):
+    blank = ["\n" * 100_000, " \n\t\n" * 50_000, ". " * 100_000, "* \n" * 100_000]
+    texts = [gap + "Released under the MIT License." + gap + "Licensed under CC BY 4.0." for gap in blank] + ["x" * 1_000_000]
+    found = find_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licenses for r in found} == {i: ["CC-BY-4.0", "MIT"] if i < 4 else [] for i in range(5)}
