@@ -1,14 +1,24 @@
-"""Run a job to a Parquet table and report how many rows it wrote."""
+"""Report how many rows a job returns or writes."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger("reelkit")
 
 
+def counted(df: DataFrame, name: str) -> DataFrame:
+    """``df``, whose query reports its number of rows as the observed metric ``name``.
+
+    Rows are counted as they are produced, without another run; query
+    execution listeners receive the count.
+    """
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+
+
 def write_and_report(df: DataFrame, path: str, name: str) -> int:
     """Write ``df`` to ``path`` and log and return the number of rows written.
 

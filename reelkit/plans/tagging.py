@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkit.operators.ranking import top_per_group, value_ranks
+from reelkit.plans.report import counted
 from reelkit.sources.tables import read_table, small_dimension
 
 
@@ -32,11 +33,12 @@ def best_tag_per_title(movies: DataFrame, scores: DataFrame, tags: DataFrame) ->
 
 
 def top_tag_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    return best_tag_per_title(
+    best = best_tag_per_title(
         read_table(spark, data_dir, "movies"),
         read_table(spark, data_dir, "genome_scores"),
         read_table(spark, data_dir, "genome_tags"),
     )
+    return counted(best, "top_tag_per_title")
 
 
 TOP_TAG_PER_TITLE_SQL = """
@@ -73,7 +75,7 @@ def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tagged(spark, data_dir)
+    return counted(_tagged(spark, data_dir), "tagged_ratings")
 
 
 TAGGED_RATINGS_SQL = """

@@ -56,3 +56,10 @@ def test_jobs_report_row_counts(spark, sf001, tmp_path):
     assert n == len(duck(sf001, T.TOP_TAG_PER_TITLE_SQL))
     m = run_job(spark, T.tagged_ratings, sf001, str(tmp_path / "tagged"))
     assert m == len(duck(sf001, T.TAGGED_RATINGS_SQL))
+
+
+@pytest.mark.parametrize("job", [T.top_tag_per_title, T.tagged_ratings])
+def test_queries_report_their_row_count(spark, sf0001, job):
+    result = job(spark, sf0001)
+    rows = len(result.collect())
+    assert rows and result._jdf.queryExecution().observedMetrics().apply(job.__name__).getLong(0) == rows
