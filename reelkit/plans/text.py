@@ -221,6 +221,10 @@ def one_edit_pairs(terms: DataFrame) -> DataFrame:
     code point removed (or the reverse), or a and b lose one code point at
     the same position and become equal (a substitution).  Work grows with
     the total length of the terms, never with the square of their number.
+
+    The neighbourhoods are many times larger than the terms but shrink well in
+    a shuffle, so Spark would take them for small; merge joins keep them from
+    being gathered for a broadcast.
     """
     t = terms.select(F.col("term")).distinct()
     dels = t.select(
@@ -230,12 +234,12 @@ def one_edit_pairs(terms: DataFrame) -> DataFrame:
         ).alias("pos", "variant"),
     )
     # b == a minus one code point
-    by_delete = dels.join(t.select(F.col("term").alias("other")), F.col("variant") == F.col("other")).select(
+    by_delete = dels.join(t.select(F.col("term").alias("other")).hint("merge"), F.col("variant") == F.col("other")).select(
         F.col("term").alias("x"), F.col("other").alias("y")
     )
     # same position removed from both gives the same string
     d2 = dels.select(F.col("term").alias("other"), "pos", "variant")
-    by_subst = dels.join(d2, ["pos", "variant"]).where(F.col("term") != F.col("other")).select(
+    by_subst = dels.join(d2.hint("merge"), ["pos", "variant"]).where(F.col("term") != F.col("other")).select(
         F.col("term").alias("x"), F.col("other").alias("y")
     )
     both = by_delete.unionByName(by_subst)
@@ -248,7 +252,7 @@ def similar_tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = one_edit_pairs(counts)
     ca = counts.select(F.col("term").alias("tag_a"), F.col("rows").alias("rows_a"))
     cb = counts.select(F.col("term").alias("tag_b"), F.col("rows").alias("rows_b"))
-    return pairs.join(ca, "tag_a").join(cb, "tag_b").select("tag_a", "tag_b", "rows_a", "rows_b")
+    return pairs.join(ca.hint("merge"), "tag_a").join(cb.hint("merge"), "tag_b").select("tag_a", "tag_b", "rows_a", "rows_b")
 
 
 def frequent_tags_approx(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:

@@ -105,6 +105,12 @@ def test_edit_pairs_odd_cases(spark):
     assert {("a", "b"), ("a", "ab"), ("ab", "abc"), ("e", "é"), ("", "a")} <= got
 
 
+def test_similar_tags_broadcast_nothing(spark, sf0001):
+    pairs = X.similar_tag_pairs(spark, sf0001)
+    pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_frequent_tags(spark, sf001):
     got = {r["tag"]: r["share"] for r in X.frequent_tags_approx(spark, sf001).collect()}
     rows = duck(sf001, "SELECT tag, count(*) * 1.0 / sum(count(*)) OVER () AS s FROM tags WHERE tag IS NOT NULL GROUP BY tag").rows
