@@ -105,8 +105,12 @@ def search_term_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     searches = events.where("event_type = 'search' AND term != ''")
     plays = events.where("event_type = 'play' AND user_id IS NOT NULL").withColumn("slot", F.explode(F.array("slot", F.col("slot") - 1)))
-    soon = Window.partitionBy("user_id", "slot").orderBy("at").rangeBetween(1, OUTCOME_MICROS)
-    played = F.count(F.when(F.col("event_type") == "play", 1)).over(soon) > 0
+    # From the latest event back, so one running minimum holds the next play; at
+    # one instant searches come first, as only a later play counts.
+    is_play = F.col("event_type") == "play"
+    later = Window.partitionBy("user_id", "slot").orderBy(F.col("at").desc(), is_play).rowsBetween(Window.unboundedPreceding, 0)
+    next_play = F.min(F.when(is_play, F.col("at"))).over(later)
+    played = F.coalesce(next_play - F.col("at") <= OUTCOME_MICROS, F.lit(False))
     members = (
         searches.where("user_id IS NOT NULL").unionByName(plays)
         .withColumn("played", played.cast("int"))

@@ -1,6 +1,7 @@
 """Site traffic jobs against DuckDB and plain Python."""
 
 import collections
+import datetime
 import os
 import re
 
@@ -9,6 +10,7 @@ import pytest
 from reelkit.functions.weblog import LOG_PATTERN
 from reelkit.operators import ordered
 from reelkit.plans import traffic as T
+from reelkit.sources.tables import SCHEMAS
 from tests.oracle import assert_same, duck
 
 JOBS = [(T.visit_concurrency, T.VISIT_CONCURRENCY_SQL), (T.search_term_outcomes, T.SEARCH_TERM_OUTCOMES_SQL)]
@@ -27,6 +29,21 @@ def test_crowded_hours_and_members_are_split(spark, sf0001, monkeypatch):
     assert_same(T.visit_concurrency(spark, sf0001), duck(sf0001, T.VISIT_CONCURRENCY_SQL))
 
 
+def test_crowded_half_hour_is_read_once(spark, tmp_path):
+    # Made-up events of one member: searches and plays at the same instants, and gaps of exactly half an hour.
+    rows = [
+        (i, 1, "play" if i % 3 == 0 else "search", None, f"/find?q=w{i % 5}", 200, None, None, at, at)
+        for i, at in enumerate(datetime.datetime(2024, 6, 1, 12) + datetime.timedelta(minutes=m) for m in [0, 0, 5, 5, 5, 9, 35, 35, 65, 65, 95, 126])
+    ]
+    spark.createDataFrame(rows, SCHEMAS["activity"]).coalesce(1).write.parquet(f"{tmp_path}/made")
+    (part,) = tmp_path.glob("made/*.parquet")
+    part.rename(tmp_path / "activity.parquet")
+    found = T.search_term_outcomes(spark, str(tmp_path))
+    assert_same(found, duck(str(tmp_path), T.SEARCH_TERM_OUTCOMES_SQL))
+    # A frame that moves along both ends is summed anew for every row.
+    assert "RangeFrame" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_pages_of_log_and_collector(spark, data_root, tables):
     folder = os.path.join(data_root, tables)
