@@ -105,41 +105,36 @@ def pagerank(
     """Rank of every vertex: rank = reset + damping * sum of rank(u) / outdeg(u).
 
     Iterates from ``reset`` until no rank moves by more than ``tol``; the
-    stopping test is one aggregate per round.
+    stopping test is one aggregate every ``rounds_per_check`` rounds.
     """
-    spark = vertices.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(vertices.sparkSession)
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    # Links sit partitioned by source and vertices by id, with one partition
-    # count, so a round shuffles only the contributions it sends.
     weighted = edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("_w"))
-    weighted = weighted.repartition(parts, "src").cache()
-    ids = vertices.select("id").repartition(parts, "id").cache()
-    ranks = ids.withColumn("rank", F.lit(reset))
+    # A weightless link to itself keeps every vertex in each round and brings
+    # its old rank along, so a round is one join and one shuffle.
+    links = weighted.unionByName(vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("_w")))
+    links = links.repartition(parts, "src").sortWithinPartitions("src").cache()
+    ranks = vertices.select("id", F.lit(reset).alias("rank"))
 
     def step(r: DataFrame) -> DataFrame:
-        contrib = (
-            weighted.join(r.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("_w")).alias("s"))
-            .repartition(parts, "id")
+        # Ranks grow with the graph: merged in place, never gathered for a broadcast.
+        sent = links.join(r.select(F.col("id").alias("src"), "rank").hint("merge"), "src")
+        return sent.groupBy(F.col("dst").alias("id")).agg(
+            (reset + damping * F.sum(F.col("rank") * F.col("_w"))).alias("rank"),
+            F.max(F.when(F.col("src") == F.col("dst"), F.col("rank"))).alias("_old"),
         )
-        return ids.join(contrib, "id", "left").select("id", (reset + damping * F.coalesce("s", F.lit(0.0))).alias("rank"))
 
     done = 0
     while done < max_rounds:
-        # A few rounds per job: the last two are compared for the stopping
-        # test, and the last is checkpointed to cut the lineage.
-        prev = ranks
-        for _ in range(rounds_per_check - 1):
-            prev = step(prev)
-        new = step(prev).join(prev.withColumnRenamed("rank", "_old"), "id")
-        new = new.checkpoint(eager=True)
+        for _ in range(rounds_per_check):
+            ranks = step(ranks)
+        ranks = ranks.checkpoint(eager=True)
         done += rounds_per_check
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
-        ranks = new.drop("_old")
+        delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
         if delta is None or delta <= tol:
-            return ranks
+            links.unpersist()
+            return ranks.drop("_old")
     raise RoundLimitExceeded(f"PageRank did not converge in {max_rounds} rounds")
 
 

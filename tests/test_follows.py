@@ -72,6 +72,13 @@ def test_pagerank_converged(spark, sf001, graph):
     assert all(abs(got[v] - ranks[v]) <= 1e-3 * ranks[v] for v in verts)
 
 
+def test_pagerank_frees_its_links(spark, sf0001):
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(held())
+    assert FL.follow_pagerank_converged(spark, sf0001).count()
+    assert set(held()) <= before
+
+
 def test_components_hops_reach(spark, sf001, graph):
     verts, edges, _ = graph
     nb = defaultdict(set)
