@@ -231,39 +231,74 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _reachable(edges: DataFrame, start: DataFrame, max_rounds: int) -> DataFrame:
+    """(id): the vertices that can be reached from any of ``start``, those included."""
+    frontier = start.select("id").checkpoint(eager=True)
+    found = [frontier]
+    for _ in range(max_rounds):
+        seen = reduce(DataFrame.unionByName, found)
+        frontier = (
+            edges.join(frontier.withColumnRenamed("id", "src").hint("merge"), "src")
+            .select(F.col("dst").alias("id")).distinct()
+            .join(seen.hint("merge"), "id", "left_anti")
+        ).checkpoint(eager=True)
+        if frontier.isEmpty():
+            return seen
+        found.append(frontier)
+    raise RoundLimitExceeded(f"search did not finish in {max_rounds} rounds")
+
+
 def reach_counts(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """(id, reach): how many other vertices each vertex reaches by directed paths.
 
-    Semi-naive closure: each round extends only the pairs found in the
-    previous round by one edge and keeps those not seen before.  Each
-    round's new pairs are checkpointed once; the closure is their union.  It
-    can hold up to n^2 pairs, all on disk, never on the driver.
+    Most accounts of a follow graph reach each other, so their pairs are
+    counted, not listed.  Each component has a hub, the vertex with most links
+    in and out.  Whoever reaches the hub also reaches all that the hub does;
+    for these vertices only pairs outside the hub's reach are left to find.
+    The others never pass a vertex that reaches the hub.
+
+    The pairs left are found by semi-naive closure: each round extends only
+    the pairs of the previous round by one edge and keeps those not seen
+    before.  They stay on disk, each written once.  A graph without a large
+    core can still have up to n^2 of them.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
-    e = edges.select("src", "dst").repartition("src").cache()
-    delta = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct().checkpoint(eager=True)
-    # The closure is the union of the checkpointed per-round deltas: each
-    # round writes only the pairs it found, never the whole closure again.
+    e = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    groups = connected_components(vertices, e).checkpoint(eager=True)
+    ends = degrees(vertices, e).select("id", (F.col("in_degree") * F.col("out_degree")).alias("links"))
+    hubs = groups.join(ends, "id").groupBy("component").agg(F.max_by("id", F.struct("links", "id")).alias("id"))
+    hubs = hubs.select("id").checkpoint(eager=True)
+    below = _reachable(e, hubs, max_rounds).withColumn("below", F.lit(True))
+    above = _reachable(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), hubs, max_rounds)
+    placed = groups.join(below, "id", "left").join(above.withColumn("above", F.lit(True)), "id", "left").select(
+        "id", "component", F.coalesce("below", F.lit(False)).alias("below"), F.coalesce("above", F.lit(False)).alias("above")
+    ).checkpoint(eager=True)
+    sizes = placed.groupBy("component").agg(F.count_if("below").alias("size"))
+
+    e = e.join(placed.select(F.col("id").alias("dst"), "below"), "dst").checkpoint(eager=True)
+    # Edges inside the core are in no pair that is left to find.
+    pairs = e.join(placed.select(F.col("id").alias("src"), "above"), "src").where(~(F.col("above") & F.col("below")))
+    delta = pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"), "above").checkpoint(eager=True)
     found = [delta]
     for _ in range(max_rounds):
         closure = reduce(DataFrame.unionByName, found)
-        step = (
-            delta.join(e.withColumnRenamed("src", "b"), "b")
-            .select("a", F.col("dst").alias("b"))
-            .where(F.col("a") != F.col("b"))
+        delta = (
+            delta.join(e.withColumnRenamed("src", "b").hint("merge"), "b")
+            .where(~(F.col("above") & F.col("below")) & (F.col("a") != F.col("dst")))
+            .select("a", F.col("dst").alias("b"), "above")
             .distinct()
-            .join(closure, ["a", "b"], "left_anti")
+            .join(closure.hint("merge"), ["a", "b"], "left_anti")
         ).checkpoint(eager=True)
-        if step.limit(1).count() == 0:
-            counts = closure.where(F.col("a") != F.col("b")).groupBy(F.col("a").alias("id")).agg(
-                F.count(F.lit(1)).alias("reach")
-            )
-            return vertices.select("id").join(counts, "id", "left").select(
-                "id", F.coalesce("reach", F.lit(0)).alias("reach")
-            )
-        found.append(step)
-        delta = step
-    raise RoundLimitExceeded(f"closure did not finish in {max_rounds} rounds")
+        if delta.isEmpty():
+            break
+        found.append(delta)
+    else:
+        raise RoundLimitExceeded(f"closure did not finish in {max_rounds} rounds")
+    counts = closure.where(F.col("a") != F.col("b")).groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    shared = F.when(F.col("above"), F.col("size") - F.col("below").cast("long")).otherwise(0)
+    return placed.join(sizes, "component").join(counts, "id", "left").select(
+        "id", (shared + F.coalesce("n", F.lit(0))).alias("reach")
+    )
 
 
 def two_hop_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:

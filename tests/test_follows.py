@@ -1,6 +1,8 @@
 from collections import defaultdict, deque
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelkit.plans import follows as FL
 from tests.oracle import assert_same, duck
@@ -150,6 +152,22 @@ def test_graph_odd_cases(spark):
     assert reach == {1: 2, 2: 2, 3: 2, 4: 3, 5: 0}
 
 
+def test_reach_lists_no_pairs_of_the_core(spark):
+    from reelkit.operators import graph as G
+
+    # 2,000 accounts and account 0 follow each other; a path leads in (-3, -2, -1), one out (-4, -5), one past (-2, -6).
+    core = [(0, i) for i in range(1, 2001)] + [(i, 0) for i in range(1, 2001)]
+    links = spark.createDataFrame(core + [(-3, -2), (-2, -1), (-1, 7), (9, -4), (-4, -5), (-2, -6), (-7, -5)], "src long, dst long")
+    G.ensure_checkpoint_dir(spark)
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    written = lambda: sum(f.stat().st_size for f in Path(root).rglob("part-*"))
+    before = written()
+    reach = {r["id"]: r["reach"] for r in G.reach_counts(*G.simple_graph(links.select(F.col("src").alias("id")), links)).collect()}
+    outside = {-1: 2003, -2: 2005, -3: 2006, -4: 1, -5: 0, -6: 0, -7: 1}
+    assert reach == {i: 2002 for i in range(2001)} | outside
+    assert written() - before < 10_000_000
+
+
 def test_power_iteration_clusters(spark, sf001):
     out = FL.follow_power_iteration_clusters(spark, sf001)
     rows = out.collect()
