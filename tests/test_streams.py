@@ -288,6 +288,13 @@ def test_sessions_do_not_depend_on_how_files_are_cut(spark, tmp_path, late, cut)
     assert found == want
 
 
+@pytest.mark.parametrize("job", [SA.active_members], ids=lambda job: job.__name__)
+def test_sliding_windows_keep_no_state(spark, sf0001, tmp_path, job):
+    assert job(ST.table_stream(spark, sf0001, "activity"), str(tmp_path)).count()
+    # The only state is that of the de-duplication.
+    assert os.listdir(tmp_path / "checkpoint" / "state") == ["0"]
+
+
 FOLDER_JOBS = [
     (ST.stream_review_word_counts, "reviews", "ts"),
     (ST.stream_ab_rating_test, "ratings", "ts"),
