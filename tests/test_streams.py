@@ -288,7 +288,7 @@ def test_sessions_do_not_depend_on_how_files_are_cut(spark, tmp_path, late, cut)
     assert found == want
 
 
-@pytest.mark.parametrize("job", [SA.active_members, SA.zip_error_rates], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [SA.active_members, SA.zip_error_rates, SA.sliding_page_counts], ids=lambda job: job.__name__)
 def test_sliding_windows_keep_no_state(spark, sf0001, tmp_path, job):
     assert job(ST.table_stream(spark, sf0001, "activity"), str(tmp_path)).count()
     # The only state is that of the de-duplication.
