@@ -295,6 +295,12 @@ def test_sliding_windows_keep_no_state(spark, sf0001, tmp_path, job):
     assert os.listdir(tmp_path / "checkpoint" / "state") == ["0"]
 
 
+@pytest.mark.parametrize("job", [SA.closing_sessions], ids=lambda job: job.__name__)
+def test_sessions_are_carried_on_in_files(spark, sf0001, tmp_path, job):
+    assert job(ST.table_stream(spark, sf0001, "activity"), str(tmp_path)).count()
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 FOLDER_JOBS = [
     (ST.stream_review_word_counts, "reviews", "ts"),
     (ST.stream_ab_rating_test, "ratings", "ts"),
