@@ -295,7 +295,7 @@ def test_sliding_windows_keep_no_state(spark, sf0001, tmp_path, job):
     assert os.listdir(tmp_path / "checkpoint" / "state") == ["0"]
 
 
-@pytest.mark.parametrize("job", [SA.closing_sessions], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [SA.closing_sessions, SA.member_visits], ids=lambda job: job.__name__)
 def test_sessions_are_carried_on_in_files(spark, sf0001, tmp_path, job):
     assert job(ST.table_stream(spark, sf0001, "activity"), str(tmp_path)).count()
     assert not (tmp_path / "checkpoint" / "state").exists()
@@ -307,6 +307,7 @@ FOLDER_JOBS = [
     (ST.stream_rating_file_ingest, "ratings", "ts"),
     (ST.stream_member_state, "activity", "received"),
     (ST.stream_closing_sessions, "activity", "received"),
+    (ST.stream_member_visits, "activity", "received"),
     (ST.stream_watch_durations, "activity", "received"),
     (ST.activity_stream_ingest, "activity", "received"),
     (ST.stream_zip_error_rates, "activity", "received"),
