@@ -295,6 +295,20 @@ def test_sliding_windows_keep_no_state(spark, sf0001, tmp_path, job):
     assert os.listdir(tmp_path / "checkpoint" / "state") == ["0"]
 
 
+def test_sliding_windows_sort_slots_instead_of_copying_them(spark):
+    at = dt.datetime(2024, 6, 1, 9, 59, 50)
+    rows = [(at, None, 2), (at + dt.timedelta(seconds=4), None, 1), (at, "a", 5), (at + dt.timedelta(hours=3), "a", 1)]
+    slots = spark.createDataFrame(rows, "slot timestamp, zip_code string, events long")
+    got = SA._sliding(slots, 30, 2, ["zip_code"], ["events"])
+    want = {}
+    for slot, zip_code, n in rows:
+        for k in range(15):
+            key = (slot - dt.timedelta(seconds=2 * k), zip_code)
+            want[key] = want.get(key, 0) + n
+    assert {(r.window_start, r.zip_code): r.events for r in got.collect()} == want
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job", [SA.closing_sessions, SA.member_visits], ids=lambda job: job.__name__)
 def test_sessions_are_carried_on_in_files(spark, sf0001, tmp_path, job):
     assert job(ST.table_stream(spark, sf0001, "activity"), str(tmp_path)).count()
