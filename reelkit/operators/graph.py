@@ -304,18 +304,42 @@ def reach_counts(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000
 def two_hop_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     """(user_id, rank, suggested_id, common): accounts two follows away, not yet followed.
 
-    The two-hop pairs are a sparse matrix product aggregated with map-side
-    combine; a hot middle account is split by AQE's skew join.  The top k per
-    member is a rank filter that Spark limits before the final shuffle.
+    Paths through most accounts are listed and counted.  A hub, with more
+    paths through it than the graph has edges, would pair all its followers
+    with all it follows.  Followers of the same hubs get the same accounts
+    from them, so these are counted and ranked once for each such class.  A
+    member then needs only the first of the class's ranking: ``k``, and one
+    more for each account that may not be suggested to them.  Anything further
+    down comes up only through other accounts, whose paths are all listed.
     """
-    e = edges.select("src", "dst")
-    two = (
-        e.select(F.col("src").alias("u"), F.col("dst").alias("m"))
-        .join(e.select(F.col("src").alias("m"), F.col("dst").alias("c")), "m")
-        .where(F.col("u") != F.col("c"))
-        .groupBy("u", "c")
-        .agg(F.count(F.lit(1)).alias("common"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = edges.select("src", "dst").checkpoint(eager=True)
+    outs = e.groupBy(F.col("src").alias("m")).agg(F.count(F.lit(1)).alias("outs"))
+    ins = e.groupBy(F.col("dst").alias("m")).agg(F.count(F.lit(1)).alias("ins"))
+    hubs = ins.join(outs, "m").where(F.col("ins") * F.col("outs") > e.count()).select("m").checkpoint(eager=True)
+    to_middle, from_middle = e.select(F.col("src").alias("u"), F.col("dst").alias("m")), e.select(F.col("src").alias("m"), F.col("dst").alias("c"))
+
+    followed = to_middle.join(hubs, "m").groupBy("u").agg(F.sort_array(F.collect_list("m")).alias("hubs"))
+    classes = followed.groupBy("hubs").agg(F.min("u").alias("class"))
+    members = followed.join(classes, "hubs").select("u", "class").checkpoint(eager=True)
+    through_hubs = (
+        classes.select("class", F.explode("hubs").alias("m")).join(from_middle, "m")
+        .groupBy("class", "c").agg(F.count(F.lit(1)).alias("shared"))
     )
+    best_first = Window.partitionBy("class").orderBy(F.col("shared").desc(), F.col("c").asc())
+    through_hubs = through_hubs.withColumn("place", F.row_number().over(best_first)).checkpoint(eager=True)
+
+    sizes = through_hubs.groupBy("class").agg(F.max("place").alias("size"))
+    wanted = members.join(sizes, "class").join(outs.withColumnRenamed("m", "u"), "u")
+    places = F.explode(F.sequence(F.lit(1), F.least(F.col("size"), (F.col("outs") + k + 1).cast("int"))))
+    first = wanted.select("u", "class", places.alias("place")).join(through_hubs, ["class", "place"])
+
+    listed = to_middle.join(hubs, "m", "left_anti").join(from_middle, "m").groupBy("u", "c").agg(F.count(F.lit(1)).alias("n"))
+    listed = listed.join(members, "u", "left").join(through_hubs.drop("place"), ["class", "c"], "left")
+    listed = listed.select("u", "c", (F.col("n") + F.coalesce("shared", F.lit(0))).alias("common"))
+
+    two = listed.unionByName(first.select("u", "c", F.col("shared").alias("common"))).where(F.col("u") != F.col("c"))
+    two = two.groupBy("u", "c").agg(F.max("common").alias("common"))
     fresh = two.join(e.select(F.col("src").alias("u"), F.col("dst").alias("c")), ["u", "c"], "left_anti")
     w = Window.partitionBy("u").orderBy(F.col("common").desc(), F.col("c").asc())
     return (

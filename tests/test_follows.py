@@ -173,3 +173,18 @@ def test_power_iteration_clusters(spark, sf001):
     rows = out.collect()
     assert rows and len({r["user_id"] for r in rows}) == len(rows)
     assert {r["cluster"] for r in rows} <= set(range(8))
+
+
+def test_suggestions_do_not_list_every_path_through_a_hub(spark):
+    # Account 0 links 20,000 followers to 20,000 accounts: 400 million paths.
+    n = 20_000
+    followers = spark.range(1, n + 1).select(F.col("id").alias("src"), F.lit(0).cast("long").alias("dst"))
+    followed = spark.range(n + 1, 2 * n + 1).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    # Member 1 already follows the first of them; member 2 also reaches the last one through another account.
+    own = spark.createDataFrame([(1, n + 1), (2, 3 * n), (3 * n, 2 * n)], "src long, dst long")
+    got = FL.G.two_hop_suggestions(followers.unionByName(followed).unionByName(own), k=3)
+    rows = {(r.user_id, r.rank): (r.suggested_id, r.common) for r in got.where("user_id <= 3").collect()}
+    assert [rows[1, i] for i in (1, 2, 3)] == [(n + 2, 1), (n + 3, 1), (n + 4, 1)]
+    assert [rows[2, i] for i in (1, 2, 3)] == [(2 * n, 2), (n + 1, 1), (n + 2, 1)]
+    assert [rows[3, i] for i in (1, 2, 3)] == [(n + 1, 1), (n + 2, 1), (n + 3, 1)]
+    assert got.count() == 3 * n
