@@ -41,12 +41,42 @@ def gram_matrix(df: DataFrame, vec_col: str, dim: int) -> np.ndarray:
     return out
 
 
+# Rows of a block: few enough for its vectors to take about 16 MB, and no more than these.
+BLOCK_BYTES = 16 << 20
+LEFT_ROWS, RIGHT_ROWS = 16_384, 131_072
+# Scores that a task holds at a time.
+SCORES = 1 << 22
+
+
+def best_columns(scores: np.ndarray, k: int, run: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of all scores that may be among the ``k`` best of their row.
+
+    The k-th largest of the maxima of short runs of columns is reached by at
+    least k scores, so only runs with such a maximum are looked into.  Few
+    scores are left to sort, and ties with the last place stay in.
+    """
+    rows, columns = scores.shape
+    runs = columns // run
+    if runs <= k:
+        return np.nonzero(scores > -np.inf)
+    maxima = scores[:, : runs * run].reshape(rows, runs, run).max(axis=2)
+    least = np.partition(maxima, runs - k, axis=1)[:, runs - k]
+    row, at = np.nonzero(maxima >= least[:, None])
+    row, column = np.repeat(row, run), (at[:, None] * run + np.arange(run)).ravel()
+    tail = np.arange(runs * run, columns)
+    row = np.concatenate([row, np.repeat(np.arange(rows), len(tail))])
+    column = np.concatenate([column, np.tile(tail, rows)])
+    score = scores[row, column]
+    some = (score >= least[row]) & (score > -np.inf)
+    return row[some], column[some]
+
+
 def blocked_top_k(
     left: DataFrame,
     right: DataFrame,
     k: int,
     metric: str = "dot",
-    block_rows: int = 2048,
+    block_rows: int | None = None,
     exclude_self: bool = False,
     exclude_col: str | None = None,
 ) -> DataFrame:
@@ -55,12 +85,14 @@ def blocked_top_k(
     ``left`` has (id, vec[, exclude]) and ``right`` (id, vec); ``exclude`` is
     an optional array of right ids a left row must not get.  Ties on score go
     to the smaller right id.  With ``metric="cosine"`` rows are normalised
-    first and zero rows take no part.
+    first and zero rows take no part.  ``block_rows`` sets the size of blocks,
+    which otherwise follows from the width of the vectors.
     """
     n_left = left.count()
-    n_right = right.count()
-    lb = max(1, -(-n_left // block_rows))
-    rb = max(1, -(-n_right // block_rows))
+    n_right, width = right.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vec")), F.lit(1))).first()
+    fitting = max(1, BLOCK_BYTES // (8 * max(1, width)))
+    lb = max(1, -(-n_left // (block_rows or min(LEFT_ROWS, fitting))))
+    rb = max(1, -(-n_right // (block_rows or min(RIGHT_ROWS, fitting))))
     lcols = ["id", "vec"] + ([exclude_col] if exclude_col else [])
     lx = left.select(*lcols).withColumn("_lb", F.pmod(F.xxhash64("id"), F.lit(lb)))
     # Distinct names on the right keep a self-comparison unambiguous.
@@ -72,43 +104,52 @@ def blocked_top_k(
     cosine = metric == "cosine"
 
     def score_block(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"id": pd.Series([], dtype="int64"), "other": pd.Series([], dtype="int64"),
-                              "score": pd.Series([], dtype="float64")})
-        if lpdf.empty or rpdf.empty:
-            return empty
-        a = np.vstack(lpdf["vec"].to_numpy()).astype(float)
-        b = np.vstack(rpdf["rvec"].to_numpy()).astype(float)
-        lid = lpdf["id"].to_numpy()
-        rid = rpdf["rid"].to_numpy()
-        if cosine:
-            an = np.linalg.norm(a, axis=1)
-            bn = np.linalg.norm(b, axis=1)
-            keep_l, keep_r = an > 0, bn > 0
-            a, lid, an = a[keep_l], lid[keep_l], an[keep_l]
-            b, rid, bn = b[keep_r], rid[keep_r], bn[keep_r]
-            if len(a) == 0 or len(b) == 0:
-                return empty
-            s = (a @ b.T) / np.outer(an, bn)
-        else:
-            s = a @ b.T
-        if exclude_self:
-            s[lid[:, None] == rid[None, :]] = -np.inf
-        if exclude_col:
-            ex = lpdf[exclude_col].to_numpy()
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(lpdf) and len(rpdf):
+            rpdf = rpdf.sort_values("rid")
+            a = np.vstack(lpdf["vec"].to_numpy()).astype(float, copy=False)
+            b = np.vstack(rpdf["rvec"].to_numpy()).astype(float, copy=False)
+            lid, rid = lpdf["id"].to_numpy(), rpdf["rid"].to_numpy()
+            banned = lpdf[exclude_col].to_numpy() if exclude_col else None
             if cosine:
-                ex = ex[keep_l]
-            for i, banned in enumerate(ex):
-                if banned is not None and len(banned):
-                    s[i, np.isin(rid, np.asarray(banned))] = -np.inf
-        kk = min(k, s.shape[1])
-        # Order by score descending, then id ascending; keep kk per left row.
-        order = np.lexsort((np.broadcast_to(rid, s.shape), -s), axis=1)[:, :kk]
-        rows = np.repeat(np.arange(s.shape[0]), kk)
-        cols = order.ravel()
-        sc = s[rows, cols]
-        ok = np.isfinite(sc)
-        return pd.DataFrame({"id": lid[rows][ok].astype("int64"), "other": rid[cols][ok].astype("int64"),
-                             "score": sc[ok]})
+                an, bn = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
+                keep_l, keep_r = an > 0, bn > 0
+                a, lid, an = a[keep_l], lid[keep_l], an[keep_l]
+                b, rid, bn = b[keep_r], rid[keep_r], bn[keep_r]
+                banned = banned[keep_l] if exclude_col else None
+            finite = np.isfinite(a).all() and np.isfinite(b).all()
+            step = max(1, SCORES // max(1, len(b)))
+            for at in range(0, len(a) if len(b) else 0, step):
+                part = slice(at, at + step)
+                s = a[part] @ b.T
+                if cosine:
+                    s /= np.outer(an[part], bn)
+                out = [] if banned is None else [x if x is not None else [] for x in banned[part]]
+                if exclude_self:
+                    out = [[*x, i] for x, i in zip(out or [[]] * len(s), lid[part])]
+                if out:
+                    row = np.repeat(np.arange(len(s)), [len(x) for x in out])
+                    ids = np.concatenate([np.asarray(x, np.int64) for x in out])
+                    place = np.searchsorted(rid, ids)
+                    # Equal ids lie side by side, as a right id may occur more than once.
+                    while len(ids):
+                        there = np.flatnonzero(place < len(rid))
+                        there = there[rid[place[there]] == ids[there]]
+                        row, ids, place = row[there], ids[there], place[there]
+                        s[row, place] = -np.inf
+                        place = place + 1
+                if not finite:
+                    s[np.isnan(s)] = -np.inf
+                row, column = best_columns(s, k)
+                score = s[row, column]
+                # By row; within each, the best score and then the smallest id comes first.
+                order = np.lexsort((rid[column], -score, row))
+                row, column, score = row[order], column[order], score[order]
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                top = (place < k) & np.isfinite(score)
+                found.append((lid[part][row[top]], rid[column[top]], score[top]))
+        ids, others, scores = (np.concatenate(x) for x in zip(*found))
+        return pd.DataFrame({"id": ids.astype("int64"), "other": others.astype("int64"), "score": scores})
 
     cand = (
         lrep.groupBy("_lb", "_rb")
