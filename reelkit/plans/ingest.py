@@ -218,7 +218,8 @@ FROM ratings WHERE rating IN (0.5,1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5.0) AND ts >=
 
 # ---------------------------------------------------------------- compaction
 
-COMPACT_FILE_BYTES = 512 << 20
+# A task sorts all rows of its file, and rows take about six times as much memory as in the file.
+COMPACT_FILE_BYTES = 128 << 20
 
 
 def compact(df: DataFrame, path: str, files: int, order: list[str]) -> None:

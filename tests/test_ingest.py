@@ -122,6 +122,12 @@ def test_compaction_files_sorted(spark, sf001, tmp_path):
         assert keys == sorted(keys)
 
 
+def test_compaction_gives_no_task_more_than_it_can_sort(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(I, "stored_bytes", lambda *_: 1 << 30)
+    I.activity_compaction(spark, sf001, out_dir=str(tmp_path))
+    assert len(list(tmp_path.glob("*.parquet"))) == 9
+
+
 def test_csv_round_trip_odd_values(spark, tmp_path):
     # Made-up titles with quotes, commas, line breaks, spaces and empty text.
     rows = [(1, ' Lead, "quoted"\nline ', "A|B"), (2, None, "(no genres listed)"), (3, "", "Drama"), (4, "Ærø ñ 東京", "X")]
