@@ -22,6 +22,7 @@ from reelkit.operators.ordered import (
     with_row_context,
     with_time_context,
 )
+from reelkit.operators.tables import dealt
 from reelkit.plans.ratings import _CURRENT_CTE
 from reelkit.sources.tables import read_table
 
@@ -151,7 +152,9 @@ FROM cur WINDOW w AS (PARTITION BY user_id ORDER BY ts, movie_id ROWS BETWEEN UN
 def distinct_events(activity: DataFrame) -> DataFrame:
     """One row per event_id: redeliveries carry the same payload, keep the first arrival."""
     first = F.min(F.struct("received", *[c for c in activity.columns if c not in ("event_id", "received")]))
-    return activity.groupBy("event_id").agg(first.alias("_e")).select("event_id", "_e.*").select(*activity.columns)
+    # Few events repeat, so they are dealt out before they are sorted, not after.
+    events = dealt(activity, activity.count(), "event_id")
+    return events.groupBy("event_id").agg(first.alias("_e")).select("event_id", "_e.*").select(*activity.columns)
 
 
 def rate_event_last_play(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from reelkit.operators import tables
 from reelkit.operators.current import current_ratings
 from reelkit.plans import timelines as TL
 from reelkit.sources.tables import read_table
@@ -83,3 +85,11 @@ def test_asof_equal_times_and_ties(spark):
     for kw in ({}, {"rows_per_chunk": 1, "max_hot_keys": 100}):
         got = {r["rid"]: r["pid"] for r in asof_latest(left, right, ["k"], "lt", "pt", "pid", ["pid", "pt"], **kw).collect()}
         assert got == {1: 11, 2: None, 3: None}
+
+
+def test_first_deliveries_are_picked_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_PART", 100)
+    events = spark.range(5000).select((F.col("id") % 4000).alias("event_id"), F.col("id").alias("received"))
+    first = TL.distinct_events(events).select("event_id", "received", F.spark_partition_id().alias("part")).collect()
+    assert sorted((r["event_id"], r["received"]) for r in first) == [(i, i) for i in range(4000)]
+    assert len({r["part"] for r in first}) == 50
