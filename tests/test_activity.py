@@ -6,6 +6,7 @@ import pytest
 
 from reelkit.functions import weblog as W
 from reelkit.functions.weblog import LOG_PATTERN
+from reelkit.operators import tables
 from reelkit.plans import activity as A
 from tests.oracle import assert_same, duck
 
@@ -109,3 +110,12 @@ def test_log_fields_with_quotes_and_line_feeds(spark):
     want = re.match(LOG_PATTERN, odd)
     names = ["ip", "user", "time", "request", "status", "bytes", "referer", "agent"]
     assert [row[0][n] for n in names] == list(want.group(1, 3, 4, 5, 6, 7, 8, 9))
+
+
+def test_cube_counts_members_in_parts_of_bounded_size(spark, sf0001, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "ROWS_PER_PART", 100)
+    cube = A.activity_cube_totals(spark, sf0001)
+    assert_same(cube, duck(sf0001, A.ACTIVITY_CUBE_TOTALS_SQL))
+    cube.explain()
+    parts = -(-duck(sf0001, "SELECT count(*) FROM activity").rows[0][0] // 100)
+    assert re.search(rf"hashpartitioning\(user_id#\d+L, {parts}\)", capsys.readouterr().out)
